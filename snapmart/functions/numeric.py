@@ -21,8 +21,8 @@ def lenient_double(col: Column) -> Column:
     their value. NaN never survives, since Spark treats NaN as greater than
     every number and it would poison means.
     """
-    text = F.regexp_extract(col.cast("string"), _NUMBER_TEXT, 1)
-    return F.when(text != "", text.cast("double"))
+    # No match extracts '', which try_cast turns into NULL.
+    return F.regexp_extract(col.cast("string"), _NUMBER_TEXT, 1).try_cast("double")
 
 
 def double_to_int(col: Column) -> Column:
@@ -74,3 +74,22 @@ def round_half_away(col: Column, scale: int) -> Column:
     # A result of zero is +0.0 whatever the sign of the input.
     signed = F.when((col < 0) & (rounded > 0), -rounded).otherwise(rounded)
     return F.when(col.isNull(), F.lit(None).cast("double")).when(y >= _EXACT_LIMIT, col).otherwise(signed)
+
+
+def decimal_overflow_bound(precision: int, scale: int) -> float:
+    """Smallest double whose value, rounded half away from zero to ``scale``
+    decimals, reaches 10**(precision - scale), i.e. no longer fits numeric(p, s).
+
+    Rounded |x| >= 10**(p-s) exactly when |x| >= 10**(p-s) - 0.5 * 10**-s; the
+    bound is that decimal number moved up to the next double, so comparing a
+    double with it is exact.
+    """
+    from decimal import Decimal, getcontext
+    import math
+
+    getcontext().prec = 60
+    threshold = Decimal(10) ** (precision - scale) - Decimal(5) * Decimal(10) ** (-scale - 1)
+    bound = float(threshold)
+    if Decimal(bound) < threshold:
+        bound = math.nextafter(bound, math.inf)
+    return bound

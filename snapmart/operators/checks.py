@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.numeric import lenient_double, round_half_away
+from snapmart.functions.numeric import decimal_overflow_bound, lenient_double, round_half_away
 from snapmart.functions.text import is_blank
 from snapmart.operators.cleaning import dedupe_records
 from snapmart.operators.gold import analytics_mart, market_segments
@@ -100,7 +100,7 @@ def declared_type_conformance(clean: DataFrame) -> DataFrame:
     checks = []
     for name, (precision, scale) in DECLARED_DECIMALS.items():
         value = F.col(name)
-        bad = value.isNotNull() & (F.abs(round_half_away(value, scale)) >= F.lit(10.0 ** (precision - scale)))
+        bad = value.isNotNull() & (F.abs(value) >= F.lit(decimal_overflow_bound(precision, scale)))
         checks.append(F.struct(F.lit(name).alias("column_name"), bad.alias("bad"), value.cast("string").alias("value_text")))
     for name, max_chars in DECLARED_TEXT_LENGTHS.items():
         value = F.col(name)

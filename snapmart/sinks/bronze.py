@@ -61,7 +61,7 @@ def bronze_records(raw_payloads: DataFrame) -> DataFrame:
         string_member(F.col("element"), "name").alias("name"),
         F.to_json(F.col("element")).alias("record_json"),
     )
-    return rows.dropDuplicates(["source_path", "record_position"])
+    return rows
 
 
 def write_bronze(records: DataFrame, roots: dict[str, str], output_format: str = "both") -> None:

@@ -5,13 +5,13 @@ keeps every key and the JSON kind of every value. A body that is not valid
 JSON parses to NULL; a body that is valid but not an array (a rate-limit
 error object, for example) is recognised by its kind. Both go to quarantine.
 
-Parsing is a narrow, per-row step; the only shuffle is the removal of bodies
-landed twice, keyed by (source_path, record_position).
+The only shuffle is the removal of bodies landed twice, keyed by source_path;
+parsing is a narrow step after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.numeric import double_to_int, lenient_double
@@ -75,11 +75,25 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
     )
 
 
+def distinct_bodies(payloads: DataFrame) -> DataFrame:
+    """One row per landed body (rows equal in source_path are copies).
+
+    The copies must meet in one task anyway, so the bodies are shuffled by
+    source_path before parsing; parsing then runs on every shuffle partition
+    instead of on as many tasks as there are input files.
+    """
+    first = F.row_number().over(Window.partitionBy("source_path").orderBy(F.lit(0)))
+    return payloads.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
+
+
 def body_elements(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per element of every array body: the kept body columns,
-    ``record_position`` (0-based index) and ``element`` (VARIANT)."""
+    """One row per element of every array body, copies of a body once: the kept
+    body columns, ``record_position`` (0-based index) and ``element`` (VARIANT)."""
     keep = keep or ["fetch_id", "source_path", "received_at", "vs_currency"]
-    parsed = parse_bodies(payloads.select(*keep, "body")).where(F.col("body_issue").isNull())
+    if "source_path" not in keep:
+        keep = [*keep, "source_path"]
+    bodies = distinct_bodies(payloads.select(*keep, "body"))
+    parsed = parse_bodies(bodies).where(F.col("body_issue").isNull())
     return parsed.select(
         *keep,
         F.posexplode(F.try_variant_get("doc", "$", "array<variant>")).alias("record_position", "element"),
@@ -88,11 +102,11 @@ def body_elements(payloads: DataFrame, keep: list[str] | None = None) -> DataFra
 
 def quarantined_bodies(payloads: DataFrame) -> DataFrame:
     """Bodies that carry no record array, one row per source_path, with the reason."""
+    bodies = distinct_bodies(payloads.select("fetch_id", "source_path", "received_at", "vs_currency", "body"))
     return (
-        parse_bodies(payloads.select("fetch_id", "source_path", "received_at", "vs_currency", "body"))
+        parse_bodies(bodies)
         .where(F.col("body_issue").isNotNull())
         .select("fetch_id", "source_path", "received_at", "vs_currency", F.col("body_issue").alias("reason"))
-        .dropDuplicates(["source_path"])
     )
 
 
@@ -115,6 +129,7 @@ def parse_market_payloads(payloads: DataFrame) -> DataFrame:
     """Typed feed records from raw JSON bodies, one per object element.
 
     Bodies landed twice (rows equal in source_path) yield their records once.
+    Parsing is narrow after the one shuffle that removes copied bodies.
     Keys beyond the 24 feed fields are dropped here; the bronze landing keeps them.
     """
     elements = body_elements(payloads)
@@ -126,23 +141,4 @@ def parse_market_payloads(payloads: DataFrame) -> DataFrame:
         "received_at",
         *typed_feed_fields(F.col("element")),
     )
-    return records.dropDuplicates(["source_path", "record_position"])
-
-
-def records_as_raw_text(records: DataFrame) -> DataFrame:
-    """Typed JSON records back to the text layout of landed Parquet rows,
-    so both sources feed the same cleaning step."""
-    cols = []
-    for name in FEED_FIELDS:
-        if name in NUMERIC_FIELDS:
-            cols.append(F.col(name).cast("string").alias(name))
-        else:
-            cols.append(F.col(name))
-    return records.select(
-        "source_path",
-        F.col("record_position").alias("row_position"),
-        "fetch_id",
-        "vs_currency",
-        F.col("received_at").alias("fetched_at"),
-        *cols,
-    )
+    return records
