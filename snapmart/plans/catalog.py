@@ -321,3 +321,23 @@ def run_fetch_lineage(spark: SparkSession, root: str) -> DataFrame:
 def log_stage_runs(spark: SparkSession, root: str) -> DataFrame:
     """The run log as recorded per stage execution, status normalised."""
     return runlog.run_log_entries(tables.pipeline_runs(spark, root))
+
+
+# --- jobs with outputs ------------------------------------------------------
+
+
+def run_full_refresh(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=None) -> DataFrame:
+    """Run every refresh stage in order into a new folder under the shared
+    checkpoint folder; one row per stage attempted."""
+    import uuid
+
+    from snapmart.plans import refresh
+    from snapmart.sinks.tables import shared_folder
+
+    out_root = f"{shared_folder(spark).rstrip('/')}/snapmart-refresh-{uuid.uuid4().hex[:12]}"
+    return refresh.run_full_refresh(spark, root, out_root, run_ts, as_of)
+
+
+def export_staging_to_database(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=None) -> DataFrame:
+    """The rows a database export of staging writes (see sinks.database.export_table)."""
+    return _staging(spark, root, run_ts, as_of)
