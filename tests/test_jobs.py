@@ -155,3 +155,29 @@ def test_percentiles_within_allowed_rank_error(spark, data_root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(data) if x == v]
             assert any(abs(rank - target) <= 0.01 * n + 1e-9 for rank in ranks)
+
+
+def test_market_pages_source_from_saved_pages(spark, data_root):
+    from snapmart.sources.market_api import saved_pages_fetch, source_with_fetch
+
+    folder = f"{data_root}/sf0.001"
+    saved = {
+        (r.vs_currency, r.page): r.body
+        for r in spark.read.parquet(f"{folder}/raw_payloads.parquet").select("vs_currency", "page", "body").collect()
+    }
+    spark.dataSource.register(source_with_fetch(saved_pages_fetch(saved)))
+    currencies = sorted({c for c, _ in saved})
+    pages = (
+        spark.read.format("market_pages")
+        .option("currencies", ",".join(currencies))
+        .option("pages", str(max(p for _, p in saved)))
+        .load()
+    )
+    rows = pages.collect()
+    assert len(rows) == len(currencies) * max(p for _, p in saved)
+    assert {(r.vs_currency, r.page) for r in rows if r.http_status == 200} == set(saved)
+    landed = pages.where("http_status = 200").withColumns(
+        {"fetch_id": F.lit(1).cast("long"), "received_at": F.current_timestamp(),
+         "source_path": F.concat_ws("/", "vs_currency", F.col("page").cast("string"))}
+    )
+    assert payloads.parse_market_payloads(landed).count() > 0
