@@ -189,8 +189,12 @@ def mart_label_counts(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFram
 
 
 def upsert_latest_asset_state(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
-    """Each asset's newest quote per currency, merged from all landed records."""
-    clean = cleaning.clean_market_snapshot(tables.quote_rows(spark, root), run_ts)
+    """Each asset's newest quote per currency, merged from all landed records.
+
+    Copies need no removal first (a copy is never newer than itself), which
+    saves a shuffle of the whole table.
+    """
+    clean = cleaning.clean_records(tables.quote_rows(spark, root), run_ts)
     return history.merge_latest_state(None, clean)
 
 
