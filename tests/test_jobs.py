@@ -1,4 +1,4 @@
-"""Jobs with outputs and operators without reference SQL, checked on small built inputs."""
+"""Jobs with outputs and operators without DuckDB SQL, checked on small built inputs."""
 
 from __future__ import annotations
 
