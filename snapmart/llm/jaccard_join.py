@@ -94,7 +94,7 @@ def signatures(shingles: np.ndarray, similarity: Similarity = Similarity()) -> n
 
 def _in_band(shingles: np.ndarray, band: int, largest: int, similarity: Similarity) -> np.ndarray:
     """Signatures shared with linked sets of up to `largest` elements, the larger of each pair lying in the band."""
-    partitions = np.uint64(max(1, round((1 << band) / 3.4)))
+    partitions = np.uint64(max(1, round((1 << band) / 4)))
     needed = similarity.most_differences(len(shingles), largest) + 1
     signed = []
     for salt in range(_ROUNDS):
@@ -143,11 +143,13 @@ def strong_signatures(
     return np.concatenate(signed)
 
 
-#: Groups of up to so many sets are compared in full; larger ones sign again with each of these (spoiled, parts) in turn.
+#: Groups of up to so many sets are compared in full; larger ones sign again with these (spoiled, parts).
 SMALL_GROUP = 64
-STRONGER = ((2, 9), (3, 11))
+STRONGER = ((2, 9),)
 #: Bits of the fixed-size filter that marks sets worth computing again; a full filter marks all of them.
 _FILTER_BITS = 1 << 24
+#: Bits of a set's outline.
+_OUTLINE_BITS = 1024
 
 
 def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -255,18 +257,33 @@ def _with_links(places: DataFrame | None, links: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity, compared exactly."""
-    of_a = sets.select(F.col("set").alias("a"), F.col("shingles").alias("in_a"))
-    of_b = sets.select(F.col("set").alias("b"), F.col("shingles").alias("in_b"))
-    both = F.size(F.array_intersect("in_a", "in_b"))
+    """The pairs (a, b) whose sets reach the similarity, compared exactly.
+
+    Outlines come first: each bit is the parity of the elements that hash to it, so two
+    sets differ in at least as many elements as their outlines in bits. Few pairs of
+    unlike sets pass this, and only those that do bring their whole sets together.
+    """
+
+    def of(end: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("set").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns))
+
+    apart = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    likely = pairs.join(of("a", "size", "outline"), "a").join(of("b", "size", "outline"), "b").select("a", "b", apart.alias("apart"), (F.col("size_a") + F.col("size_b")).alias("sizes"))
+    likely = stored(likely.where(F.expr(f"{100 + similarity.percent} * apart <= {100 - similarity.percent} * sizes")), "likely-pairs")
+    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
-        pairs.join(of_a, "a").join(of_b, "b")
-        .select("a", "b", both.alias("both"), (F.size("in_a") + F.size("in_b")).alias("sizes"))
+        likely.join(of("a", "shingles"), "a").join(of("b", "shingles"), "b")
+        .select("a", "b", both.alias("both"), "sizes")
         .where(F.expr(f"100L * both >= {similarity.percent}L * (sizes - both)"))
         .select("a", "b")
     )
 
 
+def _outlines(sets: list[np.ndarray]) -> pa.Array:
+    bits = [np.packbits(np.bincount((x & np.uint64(_OUTLINE_BITS - 1)).astype(np.int64), minlength=_OUTLINE_BITS).astype(np.uint8) & 1).view(np.uint64) for x in sets]
+    return _lists(bits)
+
+
 def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches):
         for batch in batches:
@@ -295,7 +312,7 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """set and shingles of at least the wanted sets, from their texts, without shuffling texts.
+    """set, size, outline and shingles of the wanted sets, from their texts, without shuffling texts.
 
     The wanted ids pass through the driver only as a filter of fixed size.
     """
@@ -316,10 +333,12 @@ def _sets_of(documents: DataFrame, wanted: DataFrame, similarity: Similarity) ->
             batch = batch.filter(pa.array(marks.value[bits // 32] >> (bits % 32) & 1 == 1))
             if batch.num_rows:
                 shingles = list(shingle_sets(batch.column(1), similarity.words))
-                yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), _lists(shingles)], ["set", "shingles"])
+                sizes = pa.array(map(len, shingles), pa.int64())
+                columns = [batch.column(0).cast(pa.int64()), sizes, _outlines(shingles), _lists(shingles)]
+                yield pa.RecordBatch.from_arrays(columns, ["set", "size", "outline", "shingles"])
 
     rows = documents.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").select("id", "text", bit.alias("bit"))
-    return rows.mapInArrow(sets, "set long, shingles array<long>").join(wanted, "set", "left_semi")
+    return rows.mapInArrow(sets, "set long, size long, outline array<long>, shingles array<long>").join(wanted, "set", "left_semi")
 
 
 def _sign_again(spoiled: int, parts: int, similarity: Similarity):
