@@ -1,40 +1 @@
 """Column expressions shared by the operators."""
-
-from snapmart.functions.labels import (
-    first_match,
-    liquidity_class,
-    price_trend,
-    rank_tier,
-    sentiment,
-    tier_order,
-)
-from snapmart.functions.numeric import double_to_int, guarded_ratio, lenient_double, round_half_away
-from snapmart.functions.text import is_blank, record_hash, strip_unicode
-from snapmart.functions.timefn import (
-    parse_iso_timestamp,
-    timestamp_literal,
-    utc_date,
-    utc_month,
-    whole_seconds_between,
-)
-
-__all__ = [
-    "double_to_int",
-    "first_match",
-    "guarded_ratio",
-    "is_blank",
-    "lenient_double",
-    "liquidity_class",
-    "parse_iso_timestamp",
-    "price_trend",
-    "rank_tier",
-    "record_hash",
-    "round_half_away",
-    "sentiment",
-    "strip_unicode",
-    "tier_order",
-    "timestamp_literal",
-    "utc_date",
-    "utc_month",
-    "whole_seconds_between",
-]

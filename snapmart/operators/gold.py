@@ -123,17 +123,15 @@ def order_segments(segments: DataFrame) -> DataFrame:
 
 
 def segment_digest(segments: DataFrame) -> DataFrame:
-    """Name, count and sentiment of each segment, by name."""
-    return segments.select(
-        "segment", "crypto_count", "segment_sentiment"
-    ).orderBy("segment")
-
-
-def segment_rollup(segments: DataFrame) -> DataFrame:
-    """Number of segments and the sum of their row counts (0 when there are none)."""
+    """One row: segments_count, total_records, and segments with name, count and sentiment, by name."""
+    entry = F.struct(
+        F.col("segment").alias("name"), F.col("crypto_count").cast("long").alias("count"), F.col("segment_sentiment").alias("sentiment")
+    )
+    # There are as many segments as rank tiers, so the list stays short.
     return segments.agg(
         F.count(F.lit(1)).alias("segments_count"),
         F.coalesce(F.sum("crypto_count"), F.lit(0)).cast("long").alias("total_records"),
+        F.array_sort(F.collect_list(entry)).alias("segments"),
     )
 
 

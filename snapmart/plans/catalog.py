@@ -63,8 +63,10 @@ def parse_market_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_analytics_mart(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=None) -> DataFrame:
-    """Top-50 mart of the latest refresh, by rank then id."""
-    return gold.order_mart(gold.analytics_mart(_staging(spark, root, run_ts, as_of)))
+    """Top-50 mart of the latest refresh, by rank then id; fails on a null or repeated id."""
+    mart = gold.analytics_mart(_staging(spark, root, run_ts, as_of))
+    checks.assert_unique_key(mart, ["id"], "analytics mart")
+    return gold.order_mart(mart)
 
 
 def build_market_segments(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=None) -> DataFrame:
@@ -72,6 +74,11 @@ def build_market_segments(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=N
     return gold.order_segments(gold.market_segments(_staging(spark, root, run_ts, as_of), run_ts))
 
 
+def segment_digest(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=None) -> DataFrame:
+    """One row: number of segments, their total count, and each segment's name, count and sentiment."""
+    return gold.segment_digest(gold.market_segments(_staging(spark, root, run_ts, as_of), run_ts))
+
+
 def build_market_summary(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=None) -> DataFrame:
     """One-row market overview of the latest refresh."""
     return gold.market_summary(_staging(spark, root, run_ts, as_of))
@@ -262,9 +269,10 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
     return checks.record_defects(cleaning.dedupe_records(tables.quote_rows(spark, root)))
 
 
-def layer_reconciliation(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=None) -> DataFrame:
-    """One refresh's layer counts against expectations."""
-    return checks.layer_reconciliation(_staging(spark, root, run_ts, as_of), run_ts)
+def layer_reconciliation(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=None, **expected: int) -> DataFrame:
+    """One refresh's layer counts against expectations (expected_staged, expected_mart, expected_segments,
+    expected_missing)."""
+    return checks.layer_reconciliation(_staging(spark, root, run_ts, as_of), run_ts, **expected)
 
 
 def load_freshness(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=None) -> DataFrame:

@@ -17,13 +17,13 @@ from pyspark.sql import types as T
 
 from snapmart.operators import gold
 from snapmart.operators.landing_reports import landing_manifest
-from snapmart.plans.staging import staging_rows
+from snapmart.plans.staging import snapshot_records, staging_rows
 from snapmart.settings import DEFAULT, Settings
 from snapmart.sinks import audit, bronze
 from snapmart.sinks.runlog import FAILED, SUCCESS, RunLog
 from snapmart.sinks.tables import publish_table, register_view
 from snapmart.sources import tables
-from snapmart.sources.landing import require_latest_snapshot
+from snapmart.sources.landing import PARQUET, require_latest_snapshot
 
 STAGING_TABLE = "staging_crypto_market"
 MART_TABLE = "crypto_analytics_mart"
@@ -68,10 +68,7 @@ def ingest(spark: SparkSession, tables_root: str, layout: Layout, output_format:
     payloads = tables.raw_payloads(spark, tables_root)
     observed = Observation("bronze")
     records = bronze.bronze_records(payloads).observe(observed, F.count(F.lit(1)).alias("rows"))
-    # Parse once into the shared checkpoint folder, then write both formats
-    # from the stored rows instead of parsing the bodies twice.
-    staged = records.checkpoint(eager=True)
-    bronze.write_bronze(staged, layout.bronze_roots, output_format)
+    bronze.write_bronze(records, layout.bronze_roots, output_format, payloads.select("fetch_id"))
     bronze.write_quarantine(payloads, layout.path("bronze/quarantine"))
     landing_manifest(
         tables.landed_files(spark, tables_root), tables.quote_rows(spark, tables_root), payloads
@@ -94,8 +91,10 @@ def transform_and_load(
     )
     count = publish_table(spark, rows, STAGING_TABLE, layout.path("tables"))
     chosen = require_latest_snapshot(landed, as_of)
-    quote_rows = tables.quote_rows(spark, tables_root).where(F.col("source_path") == F.lit(chosen.file_path))
-    audit.write_audit(audit.audit_rows(quote_rows, run_ts, settings), layout.path("audit"))
+    records = snapshot_records(chosen, tables.quote_rows(spark, tables_root), tables.raw_payloads(spark, tables_root))
+    if chosen.file_format != PARQUET:
+        records = audit.as_landed_rows(records)
+    audit.write_audit(audit.audit_rows(records, run_ts, settings), layout.path("audit"))
     return count
 
 
@@ -111,11 +110,14 @@ def build_mart(spark: SparkSession, layout: Layout, settings: Settings = DEFAULT
 def build_segments(spark: SparkSession, layout: Layout, run_ts: datetime, settings: Settings = DEFAULT) -> int:
     """Publish segment statistics from staging; the key is the segment name."""
     segments = gold.market_segments(spark.table(STAGING_TABLE), run_ts, settings)
-    return publish_table(spark, segments, SEGMENT_TABLE, layout.path("tables"), key=["segment"], comment=SEGMENT_COMMENT)
+    return publish_table(
+        spark, segments, SEGMENT_TABLE, layout.path("tables"), key=["segment"], comment=SEGMENT_COMMENT,
+        column_comments={"segment_sentiment": "From the unrounded mean 24h change: bullish, neutral or bearish"},
+    )
 
 
 def segment_digest(spark: SparkSession) -> DataFrame:
-    """Name, count and sentiment of each published segment, by name."""
+    """One row on the published segments: their number, total count, and name, count and sentiment of each."""
     return gold.segment_digest(spark.table(SEGMENT_TABLE))
 
 
@@ -149,6 +151,27 @@ def register_activity_view(spark: SparkSession, run_log_path: str, rows: int = 1
     )
 
 
+#: Where each stage writes, below the output root; the summary is a view and writes no files.
+OUTPUTS = {
+    "ingest": ("bronze/json", "bronze/parquet", "bronze/quarantine", "bronze/manifest"),
+    "transform": (f"tables/{STAGING_TABLE}", "audit"),
+    "mart": (f"tables/{MART_TABLE}",),
+    "segments": (f"tables/{SEGMENT_TABLE}",),
+    "summary": (),
+}
+
+
+def written(spark: SparkSession, layout: Layout, stage: str) -> dict:
+    """The folders a stage writes and their size in KB, whatever storage they are in."""
+    sizes = {}
+    for path in map(layout.path, OUTPUTS[stage]):
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        storage = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if storage.exists(folder):
+            sizes[path] = round(storage.getContentSummary(folder).getLength() / 1024, 1)
+    return {"size_kb_by_path": sizes}
+
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("stage_order", T.IntegerType()),
@@ -187,6 +210,7 @@ def run_full_refresh(
         try:
             with log.stage(stage, {"stage": stage, "run_ts": run_ts.isoformat()}) as result:
                 result["records"] = steps[stage]()
+                result["metadata"] |= written(spark, layout, stage)
         except Exception:
             results.append((order, stage, FAILED, None))
             break

@@ -198,7 +198,7 @@ RUN_LOG_SCHEMA = T.StructType(
         T.StructField("run_timestamp", T.TimestampType()),
         T.StructField("pipeline_stage", T.StringType()),
         T.StructField("status", T.StringType()),
-        T.StructField("records_processed", T.IntegerType()),
+        T.StructField("records_processed", T.LongType()),
         T.StructField("duration_seconds", T.DecimalType(10, 2)),
         T.StructField("error_message", T.StringType()),
         T.StructField("metadata", T.StringType()),

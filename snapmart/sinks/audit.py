@@ -31,6 +31,12 @@ def audit_rows(quote_rows: DataFrame, run_ts: datetime, settings: Settings = DEF
     return clean_records(dedupe_records(raw), run_ts, settings).select(*AUDIT_COLUMNS)
 
 
+def as_landed_rows(records: DataFrame) -> DataFrame:
+    """Records parsed from a JSON body, with the columns that landed Parquet rows have; the body's arrival stands for both times."""
+    arrival = F.col("received_at")
+    return records.withColumn("fetched_at", arrival).withColumn("landed_at", arrival).withColumnRenamed("record_position", "row_position")
+
+
 def write_audit(rows: DataFrame, path: str) -> None:
     """Write audit rows partitioned by fetch date and fetch, replacing only the snapshots written."""
     (

@@ -64,12 +64,15 @@ def bronze_records(raw_payloads: DataFrame) -> DataFrame:
     return rows
 
 
-def write_bronze(records: DataFrame, roots: dict[str, str], output_format: str = "both") -> None:
+def write_bronze(
+    records: DataFrame, roots: dict[str, str], output_format: str = "both", fetches: DataFrame | None = None
+) -> None:
     """Write bronze records under one root per format, partitioned by ingest date and fetch.
 
     Existing partitions of other fetches are left alone (dynamic partition
     overwrite), so landing the same fetch twice replaces it instead of
-    doubling it. JSON is written as JSON Lines with NULL fields kept;
+    doubling it. fetches holds the fetch_id of
+    every fetch in records, when the caller has them without parsing. JSON is written as JSON Lines with NULL fields kept;
     Parquet is snappy-compressed.
     """
     formats = resolve_formats(output_format)
@@ -77,7 +80,9 @@ def write_bronze(records: DataFrame, roots: dict[str, str], output_format: str =
         if fmt not in roots:
             raise UnknownFormatError(f"no output root given for format {fmt!r}")
     writer_base = records.select(*BRONZE_COLUMNS)
-    for fmt in formats:
+    fetches = records.select("fetch_id").distinct() if fetches is None else fetches
+    # Parquet goes first; JSON is then written from it instead of from the parsed bodies again.
+    for fmt in sorted(formats, reverse=True):
         writer = (
             writer_base.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -87,10 +92,15 @@ def write_bronze(records: DataFrame, roots: dict[str, str], output_format: str =
             writer.option("ignoreNullFields", "false").json(roots[fmt])
         else:
             writer.option("compression", "snappy").parquet(roots[fmt])
+            landed = records.sparkSession.read.schema(writer_base.schema).parquet(roots[fmt])
+            writer_base = landed.join(fetches, "fetch_id", "left_semi").select(*BRONZE_COLUMNS)
 
 
 def write_quarantine(raw_payloads: DataFrame, path: str) -> DataFrame:
-    """Write bodies that are not record arrays, with their reason; returns them."""
+    """Write bodies that are not record arrays, with their reason; returns them.
+
+    Each fetch has its own folder, which a rerun replaces.
+    """
     bad = quarantined_bodies(raw_payloads)
-    bad.write.mode("append").parquet(path)
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fetch_id").parquet(path)
     return bad

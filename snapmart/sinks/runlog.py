@@ -73,7 +73,7 @@ class RunLog:
         try:
             yield result
         except Exception as exc:
-            error = f"{type(exc).__name__}: {exc}"[:1000]
+            error = f"{type(exc).__name__}: {exc}"
             self.append(stage, FAILED, None, round(time.monotonic() - start, 2), error, result["metadata"])
             raise
         self.append(stage, SUCCESS, result["records"], round(time.monotonic() - start, 2), None, result["metadata"])

@@ -10,6 +10,8 @@ is a retention decision for the operator.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import time
 import uuid
 from collections.abc import Mapping, Sequence
@@ -23,9 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (spark.checkpoint.dir).
 
     Jobs that need scratch or output space under it read it from the session;
-    they never fall back to a machine-local folder.
+    on a cluster they never fall back to a machine-local folder.
     """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and re.match(r"local(\[|$)", spark.sparkContext.master):
+        # One machine: driver and executor are the same process and share its disk.
+        folder = tempfile.mkdtemp(prefix="snapmart-")
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
     return folder

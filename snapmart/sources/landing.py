@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.functions.timefn import utc_date
+from snapmart.functions.timefn import timestamp_literal, utc_date
 
 RAW_PREFIX = "raw/"
 WATCH_PREFIX = "watch/"
@@ -67,7 +67,7 @@ def latest_snapshot(landed: DataFrame, as_of: datetime | None = None) -> DataFra
         F.col("file_path").startswith(RAW_PREFIX) & F.col("file_format").isin(PARQUET, JSON)
     )
     if as_of is not None:
-        counted = counted.where(F.col("modified_at") <= F.lit(as_of))
+        counted = counted.where(F.col("modified_at") <= timestamp_literal(as_of))
     return (
         counted.orderBy(
             (F.col("file_format") == PARQUET).desc(),

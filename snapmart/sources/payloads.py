@@ -100,6 +100,11 @@ def body_elements(payloads: DataFrame, keep: list[str] | None = None) -> DataFra
     ).withColumn("record_position", F.col("record_position").cast("int"))
 
 
+def array_bodies(payloads: DataFrame) -> DataFrame:
+    """The fetch_id of every body that is an array, empty ones included."""
+    return parse_bodies(payloads.select("fetch_id", "body")).where(F.col("body_issue").isNull()).select("fetch_id")
+
+
 def quarantined_bodies(payloads: DataFrame) -> DataFrame:
     """Bodies that carry no record array, one row per source_path, with the reason."""
     bodies = distinct_bodies(payloads.select("fetch_id", "source_path", "received_at", "vs_currency", "body"))

@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +41,8 @@ from snapmart.settings import DEFAULT, Settings
 from snapmart.sources.payloads import parse_market_payloads, quarantined_bodies
 
 PARTITION = "fetch_date"
+# Names the folder of one snapshot within its date, so that others keep their files.
+SNAPSHOT = "snapshot"
 
 
 def quote_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,11 +66,14 @@ def payload_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written; any other fault of the storage is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def _dates_in(batch: DataFrame, column: str) -> list:
@@ -158,14 +164,15 @@ def _snapshot_refresh(
         )
         if not touched:
             return
-        # Recompute every snapshot of the touched dates in full from silver,
-        # hash-partitioned by snapshot so per-snapshot windows add no shuffle.
-        silver = read_silver(spark, silver_path).where(F.col(PARTITION).isin(touched)).repartition("source_path")
-        out = model(silver).withColumn(PARTITION, utc_date(F.col("fetched_at")))
+        # Recompute the batch's snapshots in full from silver, hash-partitioned
+        # by snapshot so per-snapshot windows add no shuffle.
+        silver = read_silver(spark, silver_path).where(F.col(PARTITION).isin(touched))
+        silver = silver.join(batch.select("source_path").distinct(), "source_path", "left_semi").repartition("source_path")
+        out = model(silver).withColumn(PARTITION, utc_date(F.col("fetched_at"))).withColumn(SNAPSHOT, F.md5("source_path"))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
+            .partitionBy(PARTITION, SNAPSHOT)
             .parquet(gold_path)
         )
 
@@ -209,19 +216,29 @@ def snapshot_summary_refresh(
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(PARTITION)
+    return spark.read.parquet(path).drop(PARTITION, SNAPSHOT)
 
 
 STATE_VERSION = "state_version"
 
 
-def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The newest committed version of a versioned state table."""
+def read_state(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame:
+    """The newest version of a versioned state table, or the newest one below `before`."""
     versions = spark.read.parquet(state_path)
+    if before is not None:
+        versions = versions.where(F.col(STATE_VERSION) < before)
     newest = versions.agg(F.max(STATE_VERSION).alias("_v"))
     return versions.join(F.broadcast(newest), versions[STATE_VERSION] == newest["_v"]).select(*LATEST_STATE_COLUMNS)
 
 
+def write_state(spark: SparkSession, updates: DataFrame, state_path: str, batch_id: int) -> None:
+    """Merge one batch into the state before it, as a version of its own; a replayed batch replaces its version."""
+    current = read_state(spark, state_path, before=batch_id) if _exists(spark, state_path) else None
+    merged = merge_latest_state(current, updates).withColumn(STATE_VERSION, F.lit(batch_id).cast("long"))
+    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(STATE_VERSION).parquet(state_path)
+
+
 def latest_state_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -242,11 +259,7 @@ def latest_state_stream(
     newest = latest_asset_state(clean_records(raw, run_ts, settings))
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        current = read_state(spark, state_path) if _exists(spark, state_path) else None
-        merged = merge_latest_state(current, updates)
-        merged.withColumn(STATE_VERSION, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
-            STATE_VERSION
-        ).parquet(state_path)
+        write_state(spark, updates, state_path, batch_id)
 
     writer = (
         newest.writeStream.queryName("latest_asset_state")
