@@ -45,11 +45,11 @@ RULES = (
 @dataclass(frozen=True)
 class Spread:
     """Share of a host's score that follows its links, number of steps, and the distrust from which a host is
-    blocked, as a multiple of an even share of all distrust."""
+    blocked, as a share of what a host blocked by a rule has of its own."""
 
     follow: float = 0.85
     steps: int = 8
-    threshold: float = 1.0
+    threshold: float = 0.5
 
 
 def url_host(url: Column) -> Column:
@@ -106,7 +106,7 @@ def _host_scores(placed: DataFrame, rules: tuple[Rule, ...], spread: Spread) ->
     hosts = stored(
         hosts.select("host", F.sign("allowed").alias("good"), F.when(~whole["allow"], 1.0).otherwise(0.0).alias("bad")), "hosts"
     )
-    total = hosts.agg(F.count("*").alias("hosts"), F.sum("good").alias("good"), F.sum("bad").alias("bad")).first()
+    total = hosts.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).first()
     good, bad = (F.col(c) / F.lit(max(total[c] or 0.0, 1.0)) for c in ("good", "bad"))
     seeds = hosts.select("host", good.alias("trust0"), bad.alias("distrust0"))
 
@@ -128,5 +128,5 @@ def _host_scores(placed: DataFrame, rules: tuple[Rule, ...], spread: Spread) ->
         scores = seeds.join(arriving, "host", "left").select("host", moved("trust0", "t").alias("trust"), moved("distrust0", "d").alias("distrust"))
         if step % 4 == 0:
             scores = stored(scores, "host-steps-done")
-    even = spread.threshold / max(total["hosts"], 1)
-    return scores.withColumn("blocked", (F.col("distrust") > even) & (F.col("distrust") > F.col("trust")))
+    least = spread.threshold * (1 - spread.follow) / max(total["bad"] or 0.0, 1.0)
+    return scores.withColumn("blocked", (F.col("distrust") > least) & (F.col("distrust") > F.col("trust")))

@@ -5,6 +5,8 @@ and, near a boundary, those of other centroids in different directions. A query
 the centroids close to it by walking a graph that links neighbouring centroids, and
 reads the lists whose distance is within a ratio of the nearest one's. The ratio is
 set on the sample, where exact neighbours are known. Long lists are read in parts.
+What a query's k-th neighbour within the sample scores, its k-th neighbour of all
+reaches too, so that lists only return entries from there on.
 
 Inner products become distances by one more component, which gives all vectors the
 same norm.
@@ -192,10 +194,14 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, settings: Se
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                near = shared.value.lists_near(lifted(matrix(part.column("v")), None), shared_sizes.value, 4 * k)
-                yield _rows(part, np.repeat(np.arange(len(near)), list(map(len, near))), np.concatenate(near))
-
-    probes = stored(queries.mapInArrow(probe, schema), "list-probes")
+                values, known = matrix(part.column("v")), shared_sample.value
+                near = shared.value.lists_near(lifted(values, None), shared_sizes.value, 4 * k)
+                row = np.repeat(np.arange(len(near)), list(map(len, near)))
+                floors = _floors(values, part.column("vec_id").to_numpy(), *known, k)
+                yield _rows(part, row, np.concatenate(near)).append_column("floor", pa.array(floors[row]))
+
+    shared_sample = spark.sparkContext.broadcast((sample["vec_id"].to_numpy(), matrix(sample["v"])))
+    probes = stored(queries.mapInArrow(probe, f"{schema}, floor double"), "list-probes")
     # Each part of a list meets each part of its queries.
     parts = spark.createDataFrame(
         [(i, 1 + int(a) // settings.part, 1 + int(b) // settings.part) for i, (a, b) in enumerate(zip(sizes, _sizes(probes, len(sizes))))],
@@ -205,14 +211,23 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, settings: Se
     def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
         rows = rows.join(parts, "list").withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
-        return rows.select("list", "vector_part", "query_part", F.lit(asks).alias("asks"), "vec_id", "v")
+        return rows.select("list", "vector_part", "query_part", F.lit(asks).alias("asks"), "vec_id", "v", "floor")
 
-    both = dealt(postings, "vector_part", "query_part", False).union(dealt(probes, "query_part", "vector_part", True))
+    both = dealt(postings.withColumn("floor", F.lit(None).cast("double")), "vector_part", "query_part", False).union(dealt(probes, "query_part", "vector_part", True))
     found = both.groupBy("list", "vector_part", "query_part").applyInArrow(_best_in_part(k), "query_id long, vec_id long, score double")
     # A vector found in several lists has the same score in each.
     return ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
 
 
+def _floors(queries: np.ndarray, own: np.ndarray, sample_ids: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """The k-th best score of each query within the sample, less what rounding may change."""
+    if len(sample) <= k:
+        return np.full(len(queries), -np.inf)
+    scores = np.where(own[:, None] == sample_ids, -np.inf, queries @ sample.T)
+    floor = np.partition(scores, len(sample) - k, axis=1)[:, len(sample) - k]
+    return floor - 1e-9 * np.abs(floor)
+
+
 def _rows(part: pa.RecordBatch, row: np.ndarray, lists: np.ndarray) -> pa.RecordBatch:
     taken = part.take(pa.array(row))
     return pa.RecordBatch.from_arrays([taken.column("vec_id"), taken.column("v"), pa.array(lists, pa.int64())], ["vec_id", "v", "list"])
@@ -228,11 +243,12 @@ def _sizes(rows: DataFrame, lists: int) -> np.ndarray:
 def _best_in_part(k: int):
     def run(table: pa.Table) -> pa.Table:
         asks, ids, values = table["asks"].to_numpy(), table["vec_id"].to_numpy(), matrix(table["v"])
-        query_ids, vec_ids, vectors = ids[asks], ids[~asks], values[~asks]
+        query_ids, vec_ids, vectors, floors = ids[asks], ids[~asks], values[~asks], table["floor"].to_numpy()[asks]
         out = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
         for start in range(0, len(query_ids) if len(vec_ids) else 0, 256):
             own = query_ids[start : start + 256]
             scores = np.where(own[:, None] == vec_ids, -np.inf, values[asks][start : start + 256] @ vectors.T)
+            scores[scores < floors[start : start + 256, None]] = -np.inf
             row, column = best(scores, vec_ids, k)
             for values_out, more in zip(out, (own[row], vec_ids[column], scores[row, column])):
                 values_out.append(more)
