@@ -6,7 +6,7 @@ the centroids close to it by walking a graph that links neighbouring centroids,
 reads the lists whose distance is within a ratio of the nearest one's. The ratio is
 set on the sample, where exact neighbours are known. Long lists are read in parts.
 What a query's k-th neighbour within the sample scores, its k-th neighbour of all
-reaches too, so that lists only return entries from there on.
+reaches too, so lists only return entries from there on, next to those of the sample.
 
 Inner products become distances by one more component, which gives all vectors the
 same norm.
@@ -200,6 +200,16 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, settings: Se
                 floors = _floors(values, part.column("vec_id").to_numpy(), *known, k)
                 yield _rows(part, row, np.concatenate(near)).append_column("floor", pa.array(floors[row]))
 
+    def known_best(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                own, (ids, values) = part.column("vec_id").to_numpy(), shared_sample.value
+                scores = np.where(own[:, None] == ids, -np.inf, matrix(part.column("v")) @ values.T)
+                row, column = best(scores, ids, k)
+                found = [pa.array(own[row]), pa.array(ids[column]), pa.array(scores[row, column])]
+                yield pa.RecordBatch.from_arrays(found, ["query_id", "vec_id", "score"])
+
     shared_sample = spark.sparkContext.broadcast((sample["vec_id"].to_numpy(), matrix(sample["v"])))
     probes = stored(queries.mapInArrow(probe, f"{schema}, floor double"), "list-probes")
     # Each part of a list meets each part of its queries.
@@ -215,7 +225,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, settings: Se
 
     both = dealt(postings.withColumn("floor", F.lit(None).cast("double")), "vector_part", "query_part", False).union(dealt(probes, "query_part", "vector_part", True))
     found = both.groupBy("list", "vector_part", "query_part").applyInArrow(_best_in_part(k), "query_id long, vec_id long, score double")
-    # A vector found in several lists has the same score in each.
+    found = found.union(queries.mapInArrow(known_best, found.schema))
+    # A vector found in several lists has the same score in each, but for rounding.
     return ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
 
 

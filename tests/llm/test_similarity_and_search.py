@@ -64,5 +64,5 @@ def test_nearest_vectors_recall(spark):
         scores = values @ values[q]
         scores[q] = -np.inf
         hits.append(len(set(own.vec_id) & set(np.argsort(-scores)[:10])) / 10)
-    assert len(hits) == 150 and np.mean(hits) >= 0.9
+    assert len(hits) == 150 and len(found) == 1500 and np.mean(hits) >= 0.9
     assert vector_search.nearest_vectors(rows.limit(0), rows.limit(0), 10).count() == 0
