@@ -28,7 +28,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.components import components
@@ -213,6 +213,7 @@ def _linked_members(members, sets, places, similarity, last):
     groups = groups.groupBy("centre", "size", "x", "y").agg(F.min("signature").alias("signature"))
     members = stored(members.join(stored(groups.drop("x", "y"), "groups"), "signature"), "grouped-members")
     stars = members.where("centre <> set").select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct()
+    stars = stars.join(_outlined(sets, "a"), "a").join(_outlined(sets, "b"), "b").where(_likely(similarity)).select("a", "b")
     places = _with_links(places, stored(_similar(stars, sets, similarity), "similar-pairs"))
 
     def placed(rows, node, name):
@@ -221,16 +222,21 @@ def _linked_members(members, sets, places, similarity, last):
 
     members = placed(placed(members, "set", "component"), "centre", "centre_component")
     members = stored(members, "placed-members")
-    apart = members.where("component <> centre_component")
-    open_groups = apart.select("signature").distinct()
-    if not last:
-        apart = apart.where(F.col("size") <= SMALL_GROUP)
-    others = members.select("signature", F.col("set").alias("other"), F.col("component").alias("other_component"), "centre_component")
+    open_groups = members.where("component <> centre_component").select("signature").distinct()
+    # Outlines travel with the members, so the join itself only returns pairs that may be similar.
+    compared = members if last else members.where(F.col("size") <= SMALL_GROUP)
+    compared = compared.drop("size").join(open_groups, "signature", "left_semi").withColumnRenamed("set", "a")
+    compared = stored(compared.join(_outlined(sets, "a"), "a"), "open-groups")
+    others = compared.select(
+        "signature", F.col("a").alias("b"), F.col("component").alias("other_component"),
+        F.col("size_a").alias("size_b"), F.col("outline_a").alias("outline_b"),
+    )
     pairs = (
-        apart.select("signature", "set", "component", "centre")
+        compared.where("component <> centre_component")
         .join(others, "signature")
-        .where("component <> other_component and other <> centre and (other_component = centre_component or set < other)")
-        .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
+        .where("component <> other_component and b <> centre and (other_component = centre_component or a < b)")
+        .where(_likely(similarity))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
     more = stored(_similar(pairs, sets, similarity), "more-similar-pairs")
@@ -256,24 +262,33 @@ def _with_links(places: DataFrame | None, links: DataFrame) -> DataFrame:
     return stored(known.union(joined.join(places, "node", "left_anti")), "components")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity, compared exactly.
+def _outlined(sets: DataFrame, end: str) -> DataFrame:
+    """Size and outline of each set, as those of this end of a pair."""
+    return sets.select(F.col("set").alias(end), F.col("size").alias(f"size_{end}"), F.col("outline").alias(f"outline_{end}"))
+
+
+def _likely(similarity: Similarity) -> Column:
+    """Whether a pair's sizes and outlines allow the similarity.
 
-    Outlines come first: each bit is the parity of the elements that hash to it, so two
-    sets differ in at least as many elements as their outlines in bits. Few pairs of
-    unlike sets pass this, and only those that do bring their whole sets together.
+    Each bit of an outline is the parity of the elements that hash to it, so two sets
+    differ in at least as many elements as their outlines in bits.
     """
+    words = range(_OUTLINE_BITS // 64)
+    apart = sum(F.bit_count(F.col("outline_a")[i].bitwiseXOR(F.col("outline_b")[i])) for i in words)
+    apart = F.greatest(apart.cast("long"), F.abs(F.col("size_a") - F.col("size_b")))
+    return (100 + similarity.percent) * apart <= (100 - similarity.percent) * (F.col("size_a") + F.col("size_b"))
+
+
+def _similar(likely: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (a, b) whose whole sets reach the similarity, compared exactly."""
 
-    def of(end: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("set").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns))
+    def of(end: str) -> DataFrame:
+        return sets.select(F.col("set").alias(end), F.col("size").alias(f"size_{end}"), F.col("shingles").alias(f"shingles_{end}"))
 
-    apart = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    likely = pairs.join(of("a", "size", "outline"), "a").join(of("b", "size", "outline"), "b").select("a", "b", apart.alias("apart"), (F.col("size_a") + F.col("size_b")).alias("sizes"))
-    likely = stored(likely.where(F.expr(f"{100 + similarity.percent} * apart <= {100 - similarity.percent} * sizes")), "likely-pairs")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
-        likely.join(of("a", "shingles"), "a").join(of("b", "shingles"), "b")
-        .select("a", "b", both.alias("both"), "sizes")
+        stored(likely, "likely-pairs").join(of("a"), "a").join(of("b"), "b")
+        .select("a", "b", both.alias("both"), (F.col("size_a") + F.col("size_b")).alias("sizes"))
         .where(F.expr(f"100L * both >= {similarity.percent}L * (sizes - both)"))
         .select("a", "b")
     )
