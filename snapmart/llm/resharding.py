@@ -70,8 +70,8 @@ def cheapest_transfers(sizes: list[int], capacities: list[int]) -> list[tuple[in
     return [(i, j, room[new + j][old + i]) for i in range(len(sizes)) for j in range(len(capacities)) if room[new + j][old + i]]
 
 
-def resharded(documents: DataFrame, old_shards: int, new_shards: int) -> DataFrame:
-    """doc_id, size, text_crc32, old_shard, shard and slot for each row of documents (doc_id, text, old_shard).
+def resharded(documents: DataFrame, old_shards: int, new_shards: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the columns named in keep, size, text_crc32, old_shard, shard and slot for each row of documents (doc_id, text, old_shard).
 
     The new shards hold nearly the same number of bytes: they differ by about a document
     at each cut. slot numbers a shard's documents from 0 without gaps. A null text is
@@ -79,7 +79,7 @@ def resharded(documents: DataFrame, old_shards: int, new_shards: int) -> DataFra
     ignored. Shard sizes pass through the driver, documents do not.
     """
     rows = documents.select(
-        "doc_id", document_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.col("old_shard").cast("long")
+        "doc_id", *keep, document_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.col("old_shard").cast("long")
     )
     rows = stored(rows, "shard-rows")
     order = F.xxhash64("doc_id", "text_crc32")
@@ -103,12 +103,12 @@ def resharded(documents: DataFrame, old_shards: int, new_shards: int) -> DataFra
     placed = rows.withColumn("at", F.coalesce(F.sum("size").over(within), F.lit(0))).join(blocks_before, ["old_shard", "block"])
     middle = F.col("at") + F.col("block_at") + F.floor(F.col("size") / 2)
     placed = placed.withColumn("middle", middle).join(cuts, "old_shard").where("middle >= first and middle < beyond")
-    placed = stored(placed.select("doc_id", "size", "text_crc32", "old_shard", "shard", "order", F.pmod("order", F.lit(blocks)).alias("block")), "placed-rows")
+    placed = stored(placed.select("doc_id", *keep, "size", "text_crc32", "old_shard", "shard", "order", F.pmod("order", F.lit(blocks)).alias("block")), "placed-rows")
 
     slots_before = _before(placed, ["shard"], F.count("*"), "slot_at")
     number = F.row_number().over(Window.partitionBy("shard", "block").orderBy("order", "doc_id", "size"))
     return placed.withColumn("number", number).join(slots_before, ["shard", "block"]).select(
-        "doc_id", "size", "text_crc32", "old_shard", "shard", (F.col("number") - 1 + F.col("slot_at")).cast("long").alias("slot")
+        "doc_id", *keep, "size", "text_crc32", "old_shard", "shard", (F.col("number") - 1 + F.col("slot_at")).cast("long").alias("slot")
     )
 
 
@@ -120,14 +120,18 @@ def _before(rows: DataFrame, shard: list[str], total: Column, name: str) -> Data
 
 
 def rewrite_affected(documents: DataFrame, placed: DataFrame, folder: str) -> DataFrame:
-    """Writes the documents of all shards that lost or gained any to folder, one shard=<n> folder each.
+    """Writes the documents of all shards that lost or gained any to folder, a new one, with a shard=<n> folder for each.
 
-    placed comes from resharded; doc_id must be unique. Folders of other shards stay as
-    they are. Returns the shards written.
+    documents are the old shards (row_id, old_shard and any other columns), placed comes
+    from resharded with row_id kept. Returns every document with its shard and slot:
+    those written as read from folder, those of other shards as they were. An emptied
+    shard has no folder in the new place. The old files stay; who owns them can drop
+    those of the shards written once nobody reads them.
     """
     moved = placed.where("old_shard <> shard")
-    affected = stored(moved.select("shard").union(moved.select(F.col("old_shard").cast("int"))).distinct(), "affected-shards")
-    rows = placed.join(affected, "shard", "left_semi").select("doc_id", "shard", "slot")
-    out = documents.drop("shard", "slot", "old_shard").join(rows, "doc_id")
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(folder)
-    return affected
+    affected = [r.shard for r in moved.select("shard").union(moved.select("old_shard")).distinct().collect()]
+    places = placed.select("row_id", "shard", "slot")
+    written = documents.join(places.where(F.col("shard").isin(affected)), "row_id")
+    written.write.partitionBy("shard").parquet(folder)
+    others = documents.where(~F.col("old_shard").isin(affected)).join(places, "row_id")
+    return documents.sparkSession.read.schema(written.schema).parquet(folder).unionByName(others)

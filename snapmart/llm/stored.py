@@ -8,14 +8,25 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapmart.sinks.tables import shared_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes df as Parquet to a new folder below the shared one and returns it as read from there."""
-    spark = df.sparkSession
-    path = f"{shared_folder(spark).rstrip('/')}/snapmart-{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def new_path(spark: SparkSession, name: str) -> str:
+    """A path below the shared folder that nothing else uses."""
+    return f"{shared_folder(spark).rstrip('/')}/snapmart-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Writes df as Parquet to a new folder below the shared one, with a folder for each value of the columns in by, and
+    returns it as read from there."""
+    path = new_path(df.sparkSession, name)
+    df.write.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_ids(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """df, stored, with a row_id that is unique and never null, whatever the rows hold."""
+    return stored(df.withColumn("row_id", F.monotonically_increasing_id()), name, by)

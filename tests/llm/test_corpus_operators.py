@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from snapmart.llm import chat_format, host_trust, mixing, resharding, toxicity
+from snapmart.llm.stored import with_row_ids
 
 
 def test_toxicity_on_held_out_texts(spark):
@@ -45,7 +46,8 @@ def test_cheapest_transfers_move_the_surplus_only():
 
 def test_resharding_balances_and_rewrites(spark, scratch_dir):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"), (F.col("id") % 3).alias("old_shard"))
-    placed = resharding.resharded(rows, 3, 4)
+    rows = with_row_ids(rows, "rows")
+    placed = resharding.resharded(rows, 3, 4, keep=("row_id",))
     shards = placed.groupBy("shard").agg(F.sum("size"), F.count("*"), F.min("slot"), F.max("slot"), F.count_distinct("slot")).collect()
     assert len(shards) == 4 and max(s[1] for s in shards) - min(s[1] for s in shards) < 200
     assert all(s[3] == 0 and s[4] == s[2] - 1 and s[5] == s[2] for s in shards)
@@ -53,6 +55,19 @@ def test_resharding_balances_and_rewrites(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/shards").count() == 3000
 
 
+def test_fewer_shards_keep_every_document_once(spark, scratch_dir):
+    # Every tenth document has no doc_id, and each row comes twice.
+    doc_id = F.when(F.col("id") % 10 > 0, F.col("id")).alias("doc_id")
+    rows = spark.range(400).select(doc_id, F.concat(F.lit("text "), "id").alias("text"), (F.col("id") % 4).alias("old_shard"))
+    old = with_row_ids(rows.union(rows), "old-shards", by=("old_shard",))
+    placed = resharding.resharded(old, 4, 2, keep=("row_id",))
+    new = resharding.rewrite_affected(old, placed, f"{scratch_dir}/new")
+    assert sorted(r.text for r in new.collect()) == sorted(2 * [f"text {i}" for i in range(400)])
+    assert {r.shard for r in new.select("shard").distinct().collect()} == {0, 1}
+    # Nothing moves: the shards are read where they are.
+    same = resharding.resharded(old, 4, 4, keep=("row_id",)).withColumn("shard", F.col("old_shard").cast("int"))
+    assert resharding.rewrite_affected(old, same, f"{scratch_dir}/same").where("slot is not null").count() == 800
+
 def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     link = '<a href="http://bad.net/x">x</a>'
     rows = [(1, "http://bad.net/", None), (2, "HTTP://Farm.example.com/a?b", link * 3), (3, "http://fine.org/fr/x#y", '<a href="/z">'), (4, None, link), (5, "no url", ""), (6, "http://a.example.net/en/1", "")]
