@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.llm import byte_bpe, chat_format, exact_topk, host_trust, jaccard_join, mixing, personal_data, resharding, toxicity, vector_search
+from snapmart.llm.stored import new_path, with_row_ids
 from snapmart.sources.tables import read_table
 
 
@@ -60,11 +61,14 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reshard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Moves all documents from 32 shards, dealt by doc_id, to 40 shards of nearly equal bytes."""
+    """Moves all documents from 32 shards, dealt by doc_id, to 40 shards of nearly equal bytes, and lists what the new shards' files hold."""
     old = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(32)), F.lit(0))
-    placed = resharding.resharded(read_table(spark, root, "documents").withColumn("old_shard", old), 32, 40)
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
+    documents = with_row_ids(read_table(spark, root, "documents").withColumn("old_shard", old), "old-shards", by=("old_shard",))
+    placed = resharding.resharded(documents, 32, 40, keep=("row_id",))
+    moved = resharding.rewrite_affected(documents, placed, new_path(spark, "new-shards"))
+    return moved.select(
+        "doc_id", resharding.document_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard",
     )
 
 

@@ -1,9 +1,11 @@
 """Toxicity, mixing, resharding, url filter and chat format on small rows. All texts are made up for the tests."""
 
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from snapmart.llm import chat_format, host_trust, mixing, resharding, toxicity
+from snapmart.llm import chat_format, host_trust, mixing, queries, resharding, toxicity
 from snapmart.llm.stored import with_row_ids
 
 
@@ -68,6 +70,15 @@ def test_fewer_shards_keep_every_document_once(spark, scratch_dir):
     same = resharding.resharded(old, 4, 4, keep=("row_id",)).withColumn("shard", F.col("old_shard").cast("int"))
     assert resharding.rewrite_affected(old, same, f"{scratch_dir}/same").where("slot is not null").count() == 800
 
+def test_resharding_query_lists_the_written_files(spark, scratch_dir, monkeypatch):
+    rows = [(i, "w" * (i % 30)) for i in range(500)] + [(None, "no id"), (None, None), (7, "twice"), (7, "twice")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    monkeypatch.setattr(queries, "new_path", lambda spark, name: f"{scratch_dir}/{name}")
+    got = queries.reshard_documents(spark, scratch_dir).collect()
+    assert sorted((r.doc_id or -1, r["size"]) for r in got) == sorted((i or -1, len(t or "") + 16) for i, t in rows)
+    assert {f"shard={r.shard}" for r in got} >= {f for f in os.listdir(f"{scratch_dir}/new-shards") if f.startswith("shard=")} != set()
+
+
 def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     link = '<a href="http://bad.net/x">x</a>'
     rows = [(1, "http://bad.net/", None), (2, "HTTP://Farm.example.com/a?b", link * 3), (3, "http://fine.org/fr/x#y", '<a href="/z">'), (4, None, link), (5, "no url", ""), (6, "http://a.example.net/en/1", "")]
