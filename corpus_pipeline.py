@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.llm import byte_bpe, jaccard_join, mixing, personal_data, toxicity
-from snapmart.llm.stored import stored
+from snapmart.llm.stored import stored, with_row_ids
 from snapmart.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -33,10 +33,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each class, and all without words."""
-    classes = jaccard_join.similarity_classes(docs)
-    others = classes.where("component_id <> doc_id").select("doc_id")
-    return docs.select(*COLUMNS).join(others, "doc_id", "left_anti").select(*COLUMNS)
+    """The document with the smallest doc_id of each class, and all without words. Of a repeated row one stays."""
+    docs = with_row_ids(docs.select(*COLUMNS), "rows-to-compare")
+    classes = jaccard_join.similarity_classes(docs.withColumn("doc_id", F.col("row_id")))
+    members = classes.select(F.col("doc_id").alias("row_id"), "component_id").join(docs.select("row_id", "doc_id"), "row_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row_id")
+    return docs.join(kept, "row_id", "left_semi").select(*COLUMNS)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +49,10 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    times = stored(mixing.mixed_documents(docs).where("times > 0").select("doc_id", "times"), "mix")
+    docs = with_row_ids(docs.select(*COLUMNS), "rows-to-mix")
+    times = stored(mixing.mixed_documents(docs, keep=("row_id",)).where("times > 0").select("row_id", "times"), "mix")
     copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))
-    return docs.select(*COLUMNS).join(times, "doc_id").withColumn("copy", copies).select(*COLUMNS)
+    return docs.join(times, "row_id").withColumn("copy", copies).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

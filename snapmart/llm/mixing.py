@@ -80,9 +80,9 @@ def balanced(chances: list[float], sizes: list[float], random: np.random.Generat
 
 
 def mixed_documents(
-    documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0
+    documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """doc_id, size, source_size, target and times for each row of documents (doc_id, text, source).
+    """doc_id, the columns named in keep, size, source_size, target and times for each row of documents (doc_id, text, source).
 
     size is the number of words, times how often the mix takes the document, from 0 to
     `most` rounded up. A null text has no words, a null source is one of its own, and
@@ -90,7 +90,7 @@ def mixed_documents(
     each on their own; other columns are ignored. Reruns on the same rows agree. Source
     totals pass through the driver, one row a source.
     """
-    rows = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sized-documents")
+    rows = stored(documents.select("doc_id", *keep, "source", word_count(F.col("text")).alias("size")), "sized-documents")
     totals = {r.source: r for r in rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     targets = source_targets({name: r["size"] for name, r in totals.items()}, weights, share, most)
     sources = documents.sparkSession.createDataFrame(
@@ -99,7 +99,7 @@ def mixed_documents(
     )
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(most))).otherwise(0.0)
     open_rows = rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
-        "place", "doc_id", "size", (rate - F.floor(rate)).alias("chance"), F.ceil(F.col("n") / BLOCK).alias("blocks")
+        "place", "doc_id", *keep, "size", (rate - F.floor(rate)).alias("chance"), F.ceil(F.col("n") / BLOCK).alias("blocks")
     )
     most_blocks = max((-(-r["n"] // BLOCK) for r in totals.values()), default=1)
     decided = []
@@ -116,7 +116,7 @@ def mixed_documents(
         open_rows = moved.where("chance not in (0, 1)").withColumn("blocks", F.ceil(F.col("blocks") * 3 / BLOCK))
         most_blocks = -(-most_blocks * 3 // BLOCK)
     return reduce(DataFrame.union, decided).join(sources.drop("name"), "place").select(
-        "doc_id", "size", "source_size", "target", (F.floor(rate) + F.col("chance")).cast("long").alias("times")
+        "doc_id", *keep, "size", "source_size", "target", (F.floor(rate) + F.col("chance")).cast("long").alias("times")
     )
 
 
@@ -126,6 +126,6 @@ def _balance(last: bool):
         random = np.random.default_rng([int(rows.place[0]), len(rows), int(rows["size"].sum())])
         rows = rows.iloc[random.permutation(len(rows))]
         chances = balanced(rows.chance.tolist(), rows["size"].astype(float).tolist(), random, last)
-        return rows.assign(chance=chances)[["place", "doc_id", "size", "chance", "blocks"]]
+        return rows.assign(chance=chances).drop(columns="block")
 
     return balance
