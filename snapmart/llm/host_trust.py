@@ -44,12 +44,13 @@ RULES = (
 
 @dataclass(frozen=True)
 class Spread:
-    """Share of a host's score that follows its links, number of steps, and the distrust from which a host is
-    blocked, as a share of what a host blocked by a rule has of its own."""
+    """Share of a host's score that follows its links, the distrust from which a host is blocked, as a share of what a
+    host blocked by a rule has of its own, and the total change of all scores in a step, as a share of that distrust,
+    under which they are final."""
 
     follow: float = 0.85
-    steps: int = 8
     threshold: float = 0.5
+    settled: float = 0.001
 
 
 def url_host(url: Column) -> Column:
@@ -119,14 +120,19 @@ def _host_scores(placed: DataFrame, rules: tuple[Rule, ...], spread: Spread) ->
     steps = steps.union(shares.select("to", "from", none, F.col("n") / F.col("all_in")))
     steps = stored(steps.groupBy("host", "next").agg(F.sum("with_trust").alias("with_trust"), F.sum("with_distrust").alias("with_distrust")), "host-steps")
 
-    scores = seeds.select("host", F.col("trust0").alias("trust"), F.col("distrust0").alias("distrust"))
-    for step in range(1, spread.steps + 1):
-        arriving = scores.join(steps, "host").groupBy(F.col("next").alias("host")).agg(
-            F.sum(F.col("trust") * F.col("with_trust")).alias("t"), F.sum(F.col("distrust") * F.col("with_distrust")).alias("d")
-        )
-        moved = lambda seed, score: (1 - spread.follow) * F.col(seed) + spread.follow * F.coalesce(score, F.lit(0.0))
-        scores = seeds.join(arriving, "host", "left").select("host", moved("trust0", "t").alias("trust"), moved("distrust0", "d").alias("distrust"))
-        if step % 4 == 0:
-            scores = stored(scores, "host-steps-done")
     least = spread.threshold * (1 - spread.follow) / max(total["bad"] or 0.0, 1.0)
+    moved = lambda seed, score: (1 - spread.follow) * F.col(seed) + spread.follow * F.coalesce(score, F.lit(0.0))
+    scores, change = seeds.select("host", F.col("trust0").alias("trust"), F.col("distrust0").alias("distrust")), None
+    # Each step leaves at most the share `follow` of the change before it.
+    while change is None or change > spread.settled * least:
+        for _ in range(4):
+            before = scores
+            arriving = scores.join(steps, "host").groupBy(F.col("next").alias("host")).agg(
+                F.sum(F.col("trust") * F.col("with_trust")).alias("t"), F.sum(F.col("distrust") * F.col("with_distrust")).alias("d")
+            )
+            scores = seeds.join(arriving, "host", "left").select("host", moved("trust0", "t").alias("trust"), moved("distrust0", "d").alias("distrust"))
+        last = before.select("host", F.col("trust").alias("t"), F.col("distrust").alias("d"))
+        scores = stored(scores.join(last, "host").withColumn("change", F.abs(F.col("trust") - F.col("t")) + F.abs(F.col("distrust") - F.col("d"))).drop("t", "d"), "host-steps-done")
+        change = scores.agg(F.sum("change")).first()[0] or 0.0
+        scores = scores.drop("change")
     return scores.withColumn("blocked", (F.col("distrust") > least) & (F.col("distrust") > F.col("trust")))

@@ -88,6 +88,15 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert got[3] == ("fine.org", "/fr/x", "org/fr/", "allow") and got[6][2:] == ("example.net/en/", "allow") and got[5][:3] == ("", "", None)
 
 
+def test_distrust_fades_along_a_chain(spark):
+    hosts = [f"h{i}.example.org" for i in range(10, 0, -1)] + ["bad.net"]
+    rows = [(10 - i, f"http://{a}/", f'<a href="http://{b}/">') for i, (a, b) in enumerate(zip(hosts, hosts[1:]))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r for r in host_trust.judged_pages(pages).collect()}
+    assert all(abs(got[n].distrust - 0.15 * 0.85**n) < 1e-3 for n in got)
+    assert {n for n in got if got[n].verdict == "block"} == {1, 2, 3, 4}
+
+
 def test_only_longest_logs_stay(spark):
     turns = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", None), (None, "ok")]
     logs = {1: 2, 2: 4, 3: 4, 4: 3}
