@@ -4,15 +4,16 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by the
 format. Around them, the words that reveal them are found from the whole corpus: a
 word's information on an entity is log2(p(entity | word) / p(entity)), where
 p(entity | word) is the share of the texts with the word that have it near the
-entity. A word that gives away almost all there is to know, -log2 p(entity), in
-enough different contexts is a span of kind "term", such as the name beside an
-address that many texts repeat.
+entity, drawn towards p(entity) where few texts have the word. A word that gives
+away almost all there is to know, -log2 p(entity), is a span of kind "term" wherever
+it stands in any text, such as the name beside an address.
 
 Everything is built from Spark's own functions. Positions count code points.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,16 +38,16 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 @dataclass(frozen=True)
 class Disclosure:
-    """A word within `window` characters of an entity is removed from `contexts` different contexts on, if it gives away
-    at least `share` of the information on the entity."""
+    """A word within `window` characters of an entity is removed from all texts, if it gives away at least `share` of the
+    information on the entity. `prior` is the number of texts that what is known without the word counts as."""
 
     window: int = 60
-    contexts: int = 3
+    prior: float = 0.5
     share: float = 0.95
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches, leftmost first without overlaps, as array<struct<start, end, value>>."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All matches, leftmost first without overlaps, or those whose value is wanted, as array<struct<start, end, value>>."""
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
@@ -54,7 +55,9 @@ def matches(text: Column, pattern: str) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+        more = F.array_append(state["spans"], span)
+        more = more if wanted is None else F.when(wanted(pair["value"]), more).otherwise(state["spans"])
+        return F.struct(end.alias("at"), more.alias("spans"))
 
     pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap"))
     return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
@@ -110,21 +113,31 @@ def personal_spans(documents: DataFrame, disclosure: Disclosure = Disclosure(),
 
     spans are those of known formats (see formatted_spans), terms those of revealing
     words as array<struct<start, end>>, by start. A null text is empty and has neither.
-    Repeated rows and equal texts stay and count in the corpus, but contexts must differ.
+    Repeated rows and equal texts stay and count in the corpus.
     Other columns are ignored.
     """
     documents = documents.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("text"))
     spans = documents.withColumn("spans", formatted_spans(F.col("text")))
-    # Only texts with an entity can have revealing words; the others need no join.
-    with_entity = stored(spans.where(F.size("spans") > 0).withColumn("text_id", F.xxhash64("text")), "texts-with-entities")
-    terms = stored(_revealing(documents, with_entity, disclosure), "revealing-terms")
+    text_id = F.xxhash64("text")
+    with_entity = stored(spans.where(F.size("spans") > 0).withColumn("text_id", text_id), "texts-with-entities")
+    revealing = stored(_revealing(documents, with_entity, disclosure), "revealing-words")
+    # The revealing words that each text has, near an entity or not.
+    held = documents.select(text_id.alias("text_id"), F.explode(_words(F.col("text"))).alias("word")).join(revealing, "word", "left_semi")
+    held = stored(held.groupBy("text_id").agg(F.collect_set("word").alias("words")), "revealing-words-of-texts")
     none = F.array().cast("array<struct<start:int,end:int>>")
-    found = with_entity.join(terms, "text_id", "left").select("doc_id", *keep, "text", "spans", F.coalesce("terms", none).alias("terms"))
-    return found.union(spans.where(F.size("spans") == 0).withColumn("terms", none))
+    places = matches(F.col("text"), _WORD, lambda word: F.array_contains("words", F.xxhash64(F.lower(word))))
+    places = F.transform(places, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
+    found = with_entity.union(spans.where(F.size("spans") == 0).withColumn("text_id", text_id)).join(held, "text_id", "left")
+    return found.select("doc_id", *keep, "text", "spans", F.when(F.col("words").isNotNull(), places).otherwise(none).alias("terms"))
+
+
+def _words(text: Column) -> Column:
+    """Hashes of a text's different words, whatever their case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), lambda word: F.xxhash64(F.lower(word))))
 
 
 def _revealing(documents: DataFrame, with_entity: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """text_id and the spans (terms) of the words that reveal an entity near them."""
+    """Hashes (word) of the words that reveal an entity near them."""
     copies = with_entity.groupBy("text_id").agg(F.count("*").alias("copies"))
     texts = with_entity.dropDuplicates(["text_id"]).join(copies, "text_id")
     w = disclosure.window
@@ -135,32 +148,20 @@ def _revealing(documents: DataFrame, with_entity: DataFrame, disclosure: Disclos
         F.struct(F.col("s.end").alias("at"), F.substring("text", F.col("s.end") + 1, F.lit(w)).alias("part")),
     )
     near = near.select("text_id", "copies", F.length("text").alias("length"), F.xxhash64("s.value").alias("entity"), F.explode(sides).alias("side"))
-    near = near.select("text_id", "copies", "length", "entity", "side", F.xxhash64("side.part").alias("context"), F.explode(matches(F.col("side.part"), _WORD)).alias("m"))
-    near = near.select(
-        "text_id", "copies", "entity", "context", F.xxhash64(F.lower("m.value")).alias("word"),
-        (F.col("side.at") + F.col("m.start")).alias("start"), (F.col("side.at") + F.col("m.end")).alias("end"),
-        # A word cut by the window's edge is no whole word.
-        (((F.col("m.start") > 0) | (F.col("side.at") == 0)) & ((F.col("m.end") < F.length("side.part")) | (F.col("side.at") + F.col("m.end") == F.col("length")))).alias("whole"),
-    ).where("whole")
-    near = stored(near, "words-near-entities")
-
-    together = (
-        near.groupBy("word", "entity", "text_id").agg(F.first("copies").alias("copies"), F.min("context").alias("context"))
-        .groupBy("word", "entity").agg(F.sum("copies").alias("both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= disclosure.contexts)
+    near = near.select("text_id", "copies", "length", "entity", "side", F.explode(matches(F.col("side.part"), _WORD)).alias("m"))
+    # A word cut by the window's edge is no whole word.
+    near = near.where(
+        ((F.col("m.start") > 0) | (F.col("side.at") == 0)) & ((F.col("m.end") < F.length("side.part")) | (F.col("side.at") + F.col("m.end") == F.col("length")))
     )
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    with_word = documents.select(F.explode(F.transform(words, lambda word: F.xxhash64(word))).alias("word"))
-    with_word = with_word.groupBy("word").agg(F.count("*").alias("texts"))
+    near = stored(near.select("text_id", "copies", "entity", F.xxhash64(F.lower("m.value")).alias("word")).distinct(), "words-near-entities")
+
+    together = near.groupBy("word", "entity").agg(F.sum("copies").alias("both"))
+    with_word = documents.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     mentions = near.select("entity", "text_id", "copies").distinct().groupBy("entity").agg(F.sum("copies").alias("mentions"))
-    total = documents.count()
-    gained = F.log2(F.col("both") / F.col("texts") * F.lit(total) / F.col("mentions"))
-    known = -F.log2(F.col("mentions") / F.lit(total))
-    telling = together.join(with_word, "word").join(mentions, "entity").where(gained >= disclosure.share * known)
-    return (
-        near.join(telling.select("word", "entity"), ["word", "entity"], "left_semi")
-        .groupBy("text_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms"))
-    )
+    before = F.col("mentions") / F.lit(documents.count())
+    after = (F.col("both") + disclosure.prior * before) / (F.col("texts") + disclosure.prior)
+    telling = together.join(with_word, "word").join(mentions, "entity")
+    return telling.where((before < 1) & (F.log2(after / before) >= -disclosure.share * F.log2(before))).select("word").distinct()
 
 
 def _places(spans: Column, rank: int | None = None) -> Column:

@@ -51,6 +51,18 @@ def test_revealing_words_and_replacement(spark):
     assert all(clean[5 + i] == t for i, t in enumerate(rest))
 
 
+def test_rare_names_go_from_all_texts(spark):
+    # Made-up names: one stands beside its address in a single text, the other in a footer that texts repeat word for word.
+    far = "and so on " * 20
+    told = [f"Zelmira z.k@mail.example.com {far}Zelmira said so"] + [f"item {i} {far}Ombrecht +1 (988) 555-2485" for i in range(4)]
+    rest = ["the item that ombrecht sent"] + [f"the item {i} and so on" for i in range(5000)]
+    rows = spark.createDataFrame(list(enumerate(told + rest)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.without_personal_data(rows).where("doc_id < 100").collect()}
+    assert clean[0] == f"[TERM] [EMAIL] {far}[TERM] said so"
+    assert clean[1] == f"item 0 {far}[TERM] [PHONE]" and clean[5] == "the item that [TERM] sent"
+    assert clean[6] == rest[1]
+
+
 def test_empty_table_and_nulls(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.personal_spans(none).count() == 0
