@@ -5,8 +5,9 @@ and, near a boundary, those of other centroids in different directions. A query
 the centroids close to it by walking a graph that links neighbouring centroids, and
 reads the lists whose distance is within a ratio of the nearest one's. The ratio is
 set on the sample, where exact neighbours are known. Long lists are read in parts.
-What a query's k-th neighbour within the sample scores, its k-th neighbour of all
-reaches too, so lists only return entries from there on, next to those of the sample.
+What a query's k-th neighbour within a part of the sample scores, its k-th neighbour
+of all reaches too, so lists only return entries from there on. A query for which
+they return fewer than k reads further lists.
 
 Inner products become distances by one more component, which gives all vectors the
 same norm.
@@ -15,6 +16,7 @@ same norm.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -190,44 +192,53 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, settings: Se
     sizes = _sizes(postings, len(index.points))
     shared_sizes = spark.sparkContext.broadcast(sizes)
 
-    def probe(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                values, known = matrix(part.column("v")), shared_sample.value
-                near = shared.value.lists_near(lifted(values, None), shared_sizes.value, 4 * k)
-                row = np.repeat(np.arange(len(near)), list(map(len, near)))
-                floors = _floors(values, part.column("vec_id").to_numpy(), *known, k)
-                yield _rows(part, row, np.concatenate(near)).append_column("floor", pa.array(floors[row]))
-
-    def known_best(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                own, (ids, values) = part.column("vec_id").to_numpy(), shared_sample.value
-                scores = np.where(own[:, None] == ids, -np.inf, matrix(part.column("v")) @ values.T)
-                row, column = best(scores, ids, k)
-                found = [pa.array(own[row]), pa.array(ids[column]), pa.array(scores[row, column])]
-                yield pa.RecordBatch.from_arrays(found, ["query_id", "vec_id", "score"])
-
-    shared_sample = spark.sparkContext.broadcast((sample["vec_id"].to_numpy(), matrix(sample["v"])))
-    probes = stored(queries.mapInArrow(probe, f"{schema}, floor double"), "list-probes")
-    # Each part of a list meets each part of its queries.
-    parts = spark.createDataFrame(
-        [(i, 1 + int(a) // settings.part, 1 + int(b) // settings.part) for i, (a, b) in enumerate(zip(sizes, _sizes(probes, len(sizes))))],
-        "list long, vector_parts long, query_parts long",
-    )
-
-    def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
-        rows = rows.join(parts, "list").withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
-        return rows.select("list", "vector_part", "query_part", F.lit(asks).alias("asks"), "vec_id", "v", "floor")
-
-    both = dealt(postings.withColumn("floor", F.lit(None).cast("double")), "vector_part", "query_part", False).union(dealt(probes, "query_part", "vector_part", True))
-    found = both.groupBy("list", "vector_part", "query_part").applyInArrow(_best_in_part(k), "query_id long, vec_id long, score double")
-    found = found.union(queries.mapInArrow(known_best, found.schema))
-    # A vector found in several lists has the same score in each, but for rounding.
-    return ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
+    # At most a quarter of the table, so that about 4 k entries at least lie above a query's floor.
+    known = sample.slice(0, min(len(sample), main.n // 4))
+    shared_sample = spark.sparkContext.broadcast((known["vec_id"].to_numpy(), matrix(known["v"])))
+
+    def probe(least: int):
+        def run(batches):
+            for batch in batches:
+                for start in range(0, batch.num_rows, 256):
+                    part = batch.slice(start, 256)
+                    values = matrix(part.column("v"))
+                    near = shared.value.lists_near(lifted(values, None), shared_sizes.value, least)
+                    row = np.repeat(np.arange(len(near)), list(map(len, near)))
+                    floors = _floors(values, part.column("vec_id").to_numpy(), *shared_sample.value, k)
+                    yield _rows(part, row, np.concatenate(near)).append_column("floor", pa.array(floors[row]))
+
+        return run
+
+    def read(asking: DataFrame, least: int) -> DataFrame:
+        """query_id, vec_id and score of what the lists near each query return; they hold at least `least` entries."""
+        probes = stored(asking.mapInArrow(probe(least), f"{schema}, floor double"), "list-probes")
+        # Each part of a list meets each part of its queries.
+        parts = spark.createDataFrame(
+            [(i, 1 + int(a) // settings.part, 1 + int(b) // settings.part) for i, (a, b) in enumerate(zip(sizes, _sizes(probes, len(sizes))))],
+            "list long, vector_parts long, query_parts long",
+        )
+
+        def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+            rows = rows.join(parts, "list").withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
+            rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
+            return rows.select("list", "vector_part", "query_part", F.lit(asks).alias("asks"), "vec_id", "v", "floor")
+
+        # Lists that no query reads stay out.
+        entries = postings.join(probes.select("list").distinct(), "list", "left_semi").withColumn("floor", F.lit(None).cast("double"))
+        both = dealt(entries, "vector_part", "query_part", False).union(dealt(probes, "query_part", "vector_part", True))
+        found = both.groupBy("list", "vector_part", "query_part").applyInArrow(_best_in_part(k), "query_id long, vec_id long, score double")
+        # A vector found in several lists has the same score in each, but for rounding.
+        return stored(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), "list-hits")
+
+    asking, least, done = queries, 4 * k, []
+    while True:
+        found = read(asking, least)
+        full = found.groupBy("query_id").count().where(F.col("count") >= k).select("query_id")
+        lacking = stored(asking.join(full, F.col("vec_id") == F.col("query_id"), "left_anti"), "queries-lacking-hits")
+        if least >= sizes.sum() or lacking.isEmpty():
+            return ranked(reduce(DataFrame.union, done, found), k)
+        done.append(found.join(full, "query_id", "left_semi").select(found.columns))
+        asking, least = lacking, 8 * least
 
 
 def _floors(queries: np.ndarray, own: np.ndarray, sample_ids: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Similar texts, nearest vectors and exact top-k against brute force. All rows are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 
 from snapmart.llm import exact_topk, jaccard_join, vector_search
 
@@ -66,3 +67,25 @@ def test_nearest_vectors_recall(spark):
         hits.append(len(set(own.vec_id) & set(np.argsort(-scores)[:10])) / 10)
     assert len(hits) == 150 and len(found) == 1500 and np.mean(hits) >= 0.9
     assert vector_search.nearest_vectors(rows.limit(0), rows.limit(0), 10).count() == 0
+
+
+def test_posting_lists_alone_find_the_neighbours(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    values = random.normal(0, 1, (40, 16))[random.integers(0, 40, 4000)] + random.normal(0, 0.3, (4000, 16))
+    rows = vectors(spark, [[float(x) for x in v] for v in values.astype(np.float32)])
+    settings = vector_search.Settings(sample=400, list_size=100)
+
+    def recall():
+        found = vector_search.nearest_vectors(rows.where("vec_id % 40 = 0"), rows, 10, settings).toPandas()
+        hits = 0
+        for q, own in found.groupby("query_id"):
+            scores = values @ values[q]
+            scores[q] = -np.inf
+            hits += len(set(own.vec_id) & set(np.argsort(-scores)[:10]))
+        return hits / 1000
+
+    assert recall() >= 0.9
+    # An index that returns nothing has no other way to an answer.
+    none = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+    monkeypatch.setattr(vector_search, "_best_in_part", lambda k: lambda table: none)
+    assert recall() == 0
