@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import byte_bpe, chat_format, exact_topk, host_trust, jaccard_join, mixing, personal_data, resharding, toxicity, vector_search
+from snapmart.llm import byte_bpe, chat_format, decontamination, exact_topk, filter_audit, host_trust, jaccard_join, mixing, personal_data, resharding, source_divergence, toxicity, vector_search
 from snapmart.llm.stored import new_path, with_row_ids
 from snapmart.sources.tables import read_table
 
@@ -82,3 +82,23 @@ def exact_nearest(spark: SparkSession, root: str) -> DataFrame:
     """Exactly the 5 vectors with the greatest integer inner product for every fiftieth one."""
     vectors = exact_topk.integer_vectors(read_table(spark, root, "embeddings"))
     return exact_topk.exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each language, in every order and step."""
+    return filter_audit.document_filter_steps(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in passages of benchmark items, and in which."""
+    found = decontamination.benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    items = F.sha2(F.array_join("item_ids", ","), 256)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), items.alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "spans",
+    )
+
+
+def compare_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language differ, and by which terms."""
+    return source_divergence.source_divergence(read_table(spark, root, "documents"))

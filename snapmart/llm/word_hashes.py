@@ -81,3 +81,25 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
         if len(kept) <= 4 * BLOCK_BYTES:
             _known_powers[int(base)] = kept
     return kept[:n]
+
+
+def hashed_words_in_parts(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE, part_bytes: int = 4 * BLOCK_BYTES
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Same as hashed_words, but long data is hashed in parts that end at separators, so memory stays small beside it."""
+    found, at = [], 0
+    while at < len(data):
+        end = min(at + part_bytes, len(data))
+        while end < len(data):
+            gaps = np.flatnonzero(separators[data[end : end + part_bytes]])
+            if len(gaps):
+                end += int(gaps[0])
+                break
+            end = min(end + part_bytes, len(data))
+        inner = offsets[(offsets > at) & (offsets < end)] - at
+        hashes, starts, _ = hashed_words(data[at:end], np.concatenate(([0], inner, [end - at])), separators)
+        found.append((hashes, starts + at))
+        at = end
+    hashes = np.concatenate([*(h for h, _ in found), np.zeros(0, np.uint64)])
+    starts = np.concatenate([*(s for _, s in found), np.zeros(0, np.int64)])
+    return hashes, starts, np.searchsorted(starts, offsets)
