@@ -106,8 +106,8 @@ def declared_type_conformance(clean: DataFrame) -> DataFrame:
         value = F.col(name)
         bad = value.isNotNull() & (F.length(value) > max_chars)
         checks.append(F.struct(F.lit(name).alias("column_name"), bad.alias("bad"), value.alias("value_text")))
-    exploded = clean.select("source_path", "row_position", F.inline(F.array(*checks)))
-    return exploded.where("bad").select("source_path", "row_position", "column_name", "value_text")
+    misfits = F.filter(F.array(*checks), lambda check: check["bad"])
+    return clean.select("source_path", "row_position", F.inline(misfits)).drop("bad")
 
 
 def freshness_check(clean: DataFrame, max_age_seconds: int = 3600) -> DataFrame:
@@ -161,8 +161,8 @@ def _text(name: str) -> Column:
     return F.col(name).cast("string")
 
 
-def record_defects(raw: DataFrame) -> DataFrame:
-    """One row per (raw record, defect) with the offending text."""
+def record_defects(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (raw record, defect) with the offending text, and the columns named in keep."""
     price = lenient_double(F.col("current_price"))
     rank = lenient_double(F.col("market_cap_rank"))
     high = lenient_double(F.col("high_24h"))
@@ -183,15 +183,15 @@ def record_defects(raw: DataFrame) -> DataFrame:
         F.struct(cond.alias("bad"), F.lit(reason).alias("reason"), value.alias("raw_value"))
         for cond, reason, value in defects
     ]
-    exploded = raw.select("source_path", "row_position", F.inline(F.array(*structs)))
-    return exploded.where("bad").select("source_path", "row_position", "reason", "raw_value")
+    found = F.filter(F.array(*structs), lambda defect: F.coalesce(defect["bad"], F.lit(False)))
+    return raw.select("source_path", "row_position", *keep, F.inline(found)).drop("bad")
 
 
 def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed records into (clean to load, defects): the first keeps records
-    with no defect unchanged; the second lists every defect of the others."""
+    with no defect unchanged; the second lists every defect of the others, with the time of the fetch."""
     records = dedupe_records(raw)
-    defects = record_defects(records)
+    defects = record_defects(records, ("fetched_at",))
     passed = records.join(defects.select("source_path", "row_position").distinct(), ["source_path", "row_position"], "left_anti")
     return passed, defects
 

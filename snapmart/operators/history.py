@@ -8,7 +8,6 @@ partial step or splits each asset's history into time buckets.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -191,7 +190,3 @@ def tier_migrations(clean: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         from_tier.alias("from_category"),
         F.col("tier").alias("to_category"),
     )
-
-
-def key_columns(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.select(*keys)

@@ -13,10 +13,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapmart.operators import checks, cleaning, gold, history, landing_reports, runlog
+from snapmart.operators import alerts, checks, cleaning, forecast, gold, history, landing_reports, prices, runlog, silver
+from snapmart.plans import refresh
 from snapmart.plans.staging import staging_rows
 from snapmart.settings import DEFAULT, Settings
 from snapmart.sinks import audit, bronze
+from snapmart.sinks.tables import new_output_folder
 from snapmart.sources import landing, payloads, tables
 
 # Processing stamp used when a caller gives none: one fixed instant per run.
@@ -225,6 +227,60 @@ def write_audit_copy(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame
     return audit.audit_rows(tables.quote_rows(spark, root), run_ts)
 
 
+def complete_silver_history(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """Every landed fetch cleaned once, those that landed only as JSON included."""
+    return silver.complete_silver_history(tables.quote_rows(spark, root), tables.raw_payloads(spark, root), run_ts)
+
+
+def typed_silver_history(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """The cleaned history in the declared column types, without records that break a constraint."""
+    return silver.typed_silver_history(cleaning.clean_market_snapshot(tables.quote_rows(spark, root), run_ts))
+
+
+# --- price history ----------------------------------------------------------
+
+
+def daily_price_bars(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """Opening, high, low and closing price per asset, currency and day."""
+    return prices.daily_price_bars(cleaning.clean_market_snapshot(tables.quote_rows(spark, root), run_ts))
+
+
+def asset_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How much each asset's price varies from day to day, and its deepest fall."""
+    return prices.asset_risk_profile(daily_price_bars(spark, root))
+
+
+def asset_return_correlations(spark: SparkSession, root: str, min_days: int = 20) -> DataFrame:
+    """Which assets move together: correlation of daily returns for every pair."""
+    return prices.asset_return_correlations(daily_price_bars(spark, root), min_days)
+
+
+def daily_market_state(spark: SparkSession, root: str) -> DataFrame:
+    """The whole market at each day's end, from the latest bar of every known asset."""
+    return prices.daily_market_state(daily_price_bars(spark, root))
+
+
+def market_move_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """A cap-weighted market index and each asset's part in its daily moves."""
+    return prices.market_move_attribution(daily_price_bars(spark, root))
+
+
+def price_forecast_model(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast closes of the last fifth of the history and of the day after it, with their errors."""
+    return forecast.price_forecasts(daily_price_bars(spark, root))
+
+
+def volume_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which an asset's trading volume was far above its usual level."""
+    return alerts.volume_spike_alerts(daily_price_bars(spark, root))
+
+
+def price_threshold_alerts(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """One alert each time an asset's price crosses a user's threshold."""
+    clean = cleaning.clean_market_snapshot(tables.quote_rows(spark, root), run_ts)
+    return alerts.price_threshold_alerts(clean, tables.price_thresholds(spark, root))
+
+
 # --- checks -----------------------------------------------------------------
 
 
@@ -341,13 +397,17 @@ def log_stage_runs(spark: SparkSession, root: str) -> DataFrame:
 def run_full_refresh(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=None) -> DataFrame:
     """Run every refresh stage in order into a new folder under the shared
     checkpoint folder; one row per stage attempted."""
-    import uuid
+    return refresh.run_full_refresh(spark, root, new_output_folder(spark, "refresh"), run_ts, as_of)
+
+
+def refresh_stage_metadata(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=None) -> DataFrame:
+    """Run a full refresh and report what each stage read and wrote, and when."""
+    return refresh.refresh_stages(spark, root, new_output_folder(spark, "refresh"), run_ts, as_of)
 
-    from snapmart.plans import refresh
-    from snapmart.sinks.tables import shared_folder
 
-    out_root = f"{shared_folder(spark).rstrip('/')}/snapmart-refresh-{uuid.uuid4().hex[:12]}"
-    return refresh.run_full_refresh(spark, root, out_root, run_ts, as_of)
+def ingest_market_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Land every listing of the market as one bronze snapshot, unusable responses in quarantine; the landed records."""
+    return bronze.land_listings(tables.listing_responses(spark, root), new_output_folder(spark, "listings"))
 
 
 def export_staging_to_database(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=None) -> DataFrame:

@@ -8,12 +8,13 @@ earlier stages stay written, later ones keep their previous outputs.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from snapmart.operators import gold
 from snapmart.operators.landing_reports import landing_manifest
@@ -21,9 +22,9 @@ from snapmart.plans.staging import snapshot_records, staging_rows
 from snapmart.settings import DEFAULT, Settings
 from snapmart.sinks import audit, bronze
 from snapmart.sinks.runlog import FAILED, SUCCESS, RunLog
-from snapmart.sinks.tables import publish_table, register_view
+from snapmart.sinks.tables import publish_table, register_view, table_folder
 from snapmart.sources import tables
-from snapmart.sources.landing import PARQUET, require_latest_snapshot
+from snapmart.sources.landing import PARQUET, latest_snapshot, require_latest_snapshot
 
 STAGING_TABLE = "staging_crypto_market"
 MART_TABLE = "crypto_analytics_mart"
@@ -151,38 +152,41 @@ def register_activity_view(spark: SparkSession, run_log_path: str, rows: int = 1
     )
 
 
-#: Where each stage writes, below the output root; the summary is a view and writes no files.
-OUTPUTS = {
-    "ingest": ("bronze/json", "bronze/parquet", "bronze/quarantine", "bronze/manifest"),
-    "transform": (f"tables/{STAGING_TABLE}", "audit"),
-    "mart": (f"tables/{MART_TABLE}",),
-    "segments": (f"tables/{SEGMENT_TABLE}",),
-    "summary": (),
-}
+#: What each stage publishes; the summary is a view, which writes no files.
+TARGETS = {"transform": STAGING_TABLE, "mart": MART_TABLE, "segments": SEGMENT_TABLE, "summary": SUMMARY_VIEW}
+
+
+def folder_size_kb(spark: SparkSession, path: str) -> float:
+    """Size of all files below a folder, whatever storage it is in."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    storage = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return round(storage.getContentSummary(folder).getLength() / 1024, 1) if storage.exists(folder) else 0.0
 
 
 def written(spark: SparkSession, layout: Layout, stage: str) -> dict:
-    """The folders a stage writes and their size in KB, whatever storage they are in."""
-    sizes = {}
-    for path in map(layout.path, OUTPUTS[stage]):
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        storage = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if storage.exists(folder):
-            sizes[path] = round(storage.getContentSummary(folder).getLength() / 1024, 1)
-    return {"size_kb_by_path": sizes}
-
-
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("stage_order", T.IntegerType()),
-        T.StructField("stage", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("records", T.LongType()),
-    ]
+    """The folder a stage has just written and its size: the bronze layer, or the new version of a table."""
+    if stage == "summary":
+        return {}
+    path = layout.path("bronze") if stage == "ingest" else table_folder(spark, TARGETS[stage])
+    return {"output_path": path, "output_size_kb": folder_size_kb(spark, path)}
+
+
+def chosen_file(landed: DataFrame, as_of: datetime | None = None) -> dict:
+    """Path and size in KB (rounded half up to 2 decimals) of the snapshot file that a refresh reads, if there is one."""
+    chosen = latest_snapshot(landed, as_of).select("file_path").join(landed, "file_path").select("file_path", "size_bytes").first()
+    if chosen is None:
+        return {}
+    size = (Decimal(chosen.size_bytes) / 1024).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return {"raw_file": chosen.file_path, "raw_size_kb": float(size)}
+
+
+STAGE_SCHEMA = (
+    "stage_order int, stage string, status string, records long, raw_file string, raw_size_kb double, target string, "
+    "output_path string, output_size_kb double, started_at timestamp, duration_seconds double"
 )
 
 
-def run_full_refresh(
+def refresh_stages(
     spark: SparkSession,
     tables_root: str,
     out_root: str,
@@ -191,10 +195,11 @@ def run_full_refresh(
     settings: Settings = DEFAULT,
     output_format: str = "both",
 ) -> DataFrame:
-    """Run every stage in order; one result row per stage attempted.
+    """Run every stage in order; one row per stage attempted, with what it read and wrote and its times.
 
     The first failure (no raw data, a missing required column, a NULL or
-    repeated mart id) ends the run; its row is 'failed' with NULL records.
+    repeated mart id) ends the run; its row is 'failed' with NULL records. The run log
+    keeps the same details with each stage.
     """
     layout = Layout(out_root)
     log = RunLog(spark, layout.path("pipeline_runs"))
@@ -207,16 +212,41 @@ def run_full_refresh(
     }
     results = []
     for order, stage in enumerate(STAGES, start=1):
+        started, clock = datetime.now(timezone.utc), time.monotonic()
+        details = {"stage": stage, "run_ts": run_ts.isoformat(), "target": TARGETS.get(stage), "started_at": started.isoformat()}
+        status, records = FAILED, None
         try:
-            with log.stage(stage, {"stage": stage, "run_ts": run_ts.isoformat()}) as result:
+            with log.stage(stage, details) as result:
+                details = result["metadata"]
+                if stage == "transform":
+                    details |= chosen_file(tables.landed_files(spark, tables_root), as_of)
                 result["records"] = steps[stage]()
-                result["metadata"] |= written(spark, layout, stage)
+                details |= written(spark, layout, stage)
+            status, records = SUCCESS, int(result["records"])
         except Exception:
-            results.append((order, stage, FAILED, None))
+            pass  # the run log has the error
+        results.append(
+            (order, stage, status, records, details.get("raw_file"), details.get("raw_size_kb"), details["target"],
+             details.get("output_path"), details.get("output_size_kb"), started, round(time.monotonic() - clock, 2))
+        )
+        if status == FAILED:
             break
-        results.append((order, stage, SUCCESS, int(result["records"])))
     register_activity_view(spark, log.path)
-    return spark.createDataFrame(results, RESULT_SCHEMA)
+    return spark.createDataFrame(results, STAGE_SCHEMA)
+
+
+def run_full_refresh(
+    spark: SparkSession,
+    tables_root: str,
+    out_root: str,
+    run_ts: datetime,
+    as_of: datetime | None = None,
+    settings: Settings = DEFAULT,
+    output_format: str = "both",
+) -> DataFrame:
+    """Run every stage in order, see refresh_stages; stage_order, stage, status and records of each."""
+    stages = refresh_stages(spark, tables_root, out_root, run_ts, as_of, settings, output_format)
+    return stages.select("stage_order", "stage", "status", "records")
 
 
 def refresh_succeeded(results: DataFrame) -> bool:

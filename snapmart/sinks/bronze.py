@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.timefn import utc_date
+from snapmart.operators.listings import LISTING_COLUMNS, listing_records, unusable_responses
+from snapmart.sinks.partitions import replace_partitions
 from snapmart.sources.payloads import body_elements, quarantined_bodies, string_member
 
 BRONZE_FORMATS = ("json", "parquet")
@@ -104,3 +106,17 @@ def write_quarantine(raw_payloads: DataFrame, path: str) -> DataFrame:
     bad = quarantined_bodies(raw_payloads)
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fetch_id").parquet(path)
     return bad
+
+
+def land_listings(responses: DataFrame, root: str) -> DataFrame:
+    """Write each listing as one bronze snapshot with its whole records, and unusable responses with their
+    reason to quarantine; returns the records as landed.
+
+    A listing has a folder of its own in both places. Landing it again, with responses
+    that came in since, replaces those folders and leaves other listings alone.
+    """
+    spark, records = responses.sparkSession, listing_records(responses)
+    replace_partitions(records, f"{root}/listings", "listing_id")
+    replace_partitions(unusable_responses(responses), f"{root}/quarantine", "listing_id")
+    landed = spark.read.schema(records.schema).parquet(f"{root}/listings")
+    return landed.join(responses.select("listing_id").distinct(), "listing_id", "left_semi").select(*LISTING_COLUMNS)

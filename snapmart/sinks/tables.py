@@ -37,6 +37,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def new_output_folder(spark: SparkSession, name: str) -> str:
+    """A folder below the shared one that nothing else uses."""
+    return f"{shared_folder(spark).rstrip('/')}/snapmart-{name}-{uuid.uuid4().hex[:12]}"
+
+
 def new_version_path(root: str, name: str) -> str:
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{root.rstrip('/')}/{name}/v{stamp}-{uuid.uuid4().hex[:12]}"
@@ -81,6 +86,11 @@ def publish_table(
     return spark.table(name).count()
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder that holds the published version of a table."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+
+
 def register_view(spark: SparkSession, name: str, query: str, comment: str | None = None) -> None:
     """Create or replace a view evaluated at read time (it follows table republishes)."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

@@ -14,6 +14,8 @@ RAW_PAYLOADS = "raw_payloads"
 LANDED_FILES = "landed_files"
 FETCH_REQUESTS = "fetch_requests"
 PIPELINE_RUNS = "pipeline_runs"
+LISTING_RESPONSES = "listing_responses"
+PRICE_THRESHOLDS = "price_thresholds"
 
 
 def table_path(root: str, name: str) -> str:
@@ -47,3 +49,13 @@ def fetch_requests(spark: SparkSession, root: str) -> DataFrame:
 def pipeline_runs(spark: SparkSession, root: str) -> DataFrame:
     """Run log: one row per stage execution."""
     return read_table(spark, root, PIPELINE_RUNS)
+
+
+def listing_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Saved responses of paged calls that each belong to one listing of the market."""
+    return read_table(spark, root, LISTING_RESPONSES)
+
+
+def price_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Price levels at which users want to be alerted."""
+    return read_table(spark, root, PRICE_THRESHOLDS)

@@ -89,7 +89,7 @@ def test_refresh_twice_gives_the_same_files(spark, data_root, scratch_dir):
         seen.append(sizes())
     assert seen[0] == seen[1] and seen[0][0] == seen[0][-1]
     logged = spark.read.parquet(f"{scratch_dir}/pipeline_runs").where("pipeline_stage = 'ingest'").first()
-    assert "size_kb_by_path" in logged.metadata
+    assert "output_size_kb" in logged.metadata
 
 
 def test_json_snapshot_gets_an_audit_copy(spark, data_root, scratch_dir):
