@@ -107,7 +107,9 @@ def declared_type_conformance(clean: DataFrame) -> DataFrame:
         bad = value.isNotNull() & (F.length(value) > max_chars)
         checks.append(F.struct(F.lit(name).alias("column_name"), bad.alias("bad"), value.alias("value_text")))
     misfits = F.filter(F.array(*checks), lambda check: check["bad"])
-    return clean.select("source_path", "row_position", F.inline(misfits)).drop("bad")
+    # Filtering afterwards keeps the optimizer from repeating every column's cleaning in a filter before it.
+    found = clean.select("source_path", "row_position", F.inline_outer(misfits)).drop("bad")
+    return found.where(F.col("column_name").isNotNull())
 
 
 def freshness_check(clean: DataFrame, max_age_seconds: int = 3600) -> DataFrame:

@@ -86,5 +86,6 @@ def typed_silver_history(clean: DataFrame) -> DataFrame:
 
 def typed_silver_issues(clean: DataFrame) -> DataFrame:
     """One row per record and reason for records left out and values made NULL, for a quarantine table."""
-    found = typed_silver(clean).where(F.size("issues") > 0)
-    return found.select("source_path", "row_position", "fetched_at", "left_out", F.explode("issues").alias("reason"))
+    # Filtering afterwards keeps the optimizer from repeating every column's cleaning in a filter before it.
+    found = typed_silver(clean).select("source_path", "row_position", "fetched_at", "left_out", F.explode_outer("issues").alias("reason"))
+    return found.where(F.col("reason").isNotNull())
