@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.llm import byte_bpe, chat_format, decontamination, exact_topk, filter_audit, host_trust, jaccard_join, mixing, personal_data, resharding, source_divergence, toxicity, vector_search
-from snapmart.llm.stored import new_path, with_row_ids
+from snapmart.llm.stored import new_path, stored, with_row_ids
 from snapmart.sources.tables import read_table
 
 
@@ -61,14 +61,19 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reshard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Moves all documents from 32 shards, dealt by doc_id, to 40 shards of nearly equal bytes, and lists what the new shards' files hold."""
-    old = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(32)), F.lit(0))
+    """Moves all documents from 32 shards to 40 shards of nearly equal bytes, and lists what the new shards' files hold.
+
+    The old shards hold the parts in which the table is read, dealt in turn.
+    """
+    old = (F.spark_partition_id() % 32).cast("long")
     documents = with_row_ids(read_table(spark, root, "documents").withColumn("old_shard", old), "old-shards", by=("old_shard",))
-    placed = resharding.resharded(documents, 32, 40, keep=("row_id",))
+    placed = stored(resharding.resharded(documents, 32, 40, keep=("row_id",)), "slots")
     moved = resharding.rewrite_affected(documents, placed, new_path(spark, "new-shards"))
-    return moved.select(
-        "doc_id", resharding.document_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard",
+    listed = moved.select(
+        "row_id", "doc_id", resharding.document_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "shard", "old_shard"
+    )
+    return resharding.with_slots(listed, placed).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"), "old_shard"
     )
 
 

@@ -1,6 +1,8 @@
 """Toxicity, mixing, resharding, url filter and chat format on small rows. All texts are made up for the tests."""
 
 import os
+import subprocess
+import sys
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -38,6 +40,22 @@ def test_mix_meets_targets(spark):
     assert mixing.mixed_documents(table.limit(0)).count() == 0
 
 
+def test_targets_have_one_order_in_every_process():
+    """The order of sources decides random choices, so it must not follow Python's hash seed."""
+    code = "from snapmart.llm.mixing import source_targets; print(list(source_targets({f's{i}': 9 + i for i in range(9)} | {None: 5}, (5.0, 2.0, 1.0), 1.5, 2.0).items()))"
+    runs = [subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONHASHSEED": seed}, capture_output=True, text=True, check=True).stdout for seed in ("1", "2", "3")]
+    assert runs[0] and len(set(runs)) == 1
+
+
+def test_toxic_rows_go_with_all_their_columns(spark):
+    rows = spark.createDataFrame([(i, ("fine words here", "nastybrick here")[i % 2], i % 2, "x") for i in range(200)], "doc_id long, text string, toxic int, extra string")
+    model = toxicity.trained_model(rows, rows.select("doc_id", "toxic"))
+    odd = spark.createDataFrame([(None, None, None, None), (1, "nastybrick", 1, "y")], rows.schema)
+    got = toxicity.without_toxic(rows.union(odd), model)
+    assert got.columns == rows.columns and {r.toxic for r in got.collect() if r.doc_id is not None} == {0}
+    assert toxicity.without_toxic(rows.limit(0), model).count() == 0
+
+
 def test_cheapest_transfers_move_the_surplus_only():
     sizes, capacities = [50, 30, 20, 0], [10, 40, 25, 25]
     plan = resharding.cheapest_transfers(sizes, capacities)
@@ -64,11 +82,15 @@ def test_fewer_shards_keep_every_document_once(spark, scratch_dir):
     old = with_row_ids(rows.union(rows), "old-shards", by=("old_shard",))
     placed = resharding.resharded(old, 4, 2, keep=("row_id",))
     new = resharding.rewrite_affected(old, placed, f"{scratch_dir}/new")
+    # The files hold each row where it was placed.
+    assert new.select("row_id", "shard").exceptAll(placed.select("row_id", "shard")).isEmpty()
     assert sorted(r.text for r in new.collect()) == sorted(2 * [f"text {i}" for i in range(400)])
     assert {r.shard for r in new.select("shard").distinct().collect()} == {0, 1}
     # Nothing moves: the shards are read where they are.
     same = resharding.resharded(old, 4, 4, keep=("row_id",)).withColumn("shard", F.col("old_shard").cast("int"))
-    assert resharding.rewrite_affected(old, same, f"{scratch_dir}/same").where("slot is not null").count() == 800
+    unmoved = resharding.with_slots(resharding.rewrite_affected(old, same, f"{scratch_dir}/same"), same)
+    assert unmoved.where("slot is not null and shard = old_shard").count() == 800
+
 
 def test_resharding_query_lists_the_written_files(spark, scratch_dir, monkeypatch):
     rows = [(i, "w" * (i % 30)) for i in range(500)] + [(None, "no id"), (None, None), (7, "twice"), (7, "twice")]
