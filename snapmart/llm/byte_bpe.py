@@ -25,8 +25,8 @@ from snapmart.llm.word_hashes import mixed
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose merges a worker remembers, and their greatest length; together at most about 150 MB.
-_REMEMBERED, _REMEMBERED_BYTES = 500_000, 64
+#: Parts of texts whose ids a worker remembers, and their greatest length in characters; together at most about 250 MB.
+_REMEMBERED, _REMEMBERED_CHARS = 900_000, 48
 #: Texts are split together up to so many characters.
 _BLOCK_CHARS = 1 << 20
 
@@ -98,7 +98,9 @@ class ByteBpe:
         self.ranks = {token: i for i, token in enumerate(self.tokens)}
         self.split = regex.compile(PATTERN)
         self.space_after_space = regex.compile(r"\s ")
-        self.merged: dict[bytes, list[int]] = {}
+        self.pairs = [self.ranks.get(bytes(divmod(pair, 256))) for pair in range(65536)]
+        self.single = [(i,) for i in range(len(self.tokens))]
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def __getstate__(self):
         return self.tokens, self.hash, self.owner
@@ -107,48 +109,43 @@ class ByteBpe:
         self.tokens, self.hash, self.owner = state
         self._prepare()
 
-    def merge(self, piece: bytes) -> list[int]:
+    def merge(self, piece: bytes) -> tuple[int, ...]:
         """Ids of a piece that is no token itself."""
-        rank_of, n = self.ranks.get, len(piece)
+        rank_of, pairs, n = self.ranks.get, self.pairs, len(piece)
         end, before = list(range(1, n + 1)), list(range(-1, n))
         # Each entry is one number: rank, start of the left part, end of the right part.
-        heap = [rank << 64 | i << 32 | i + 2 for i in range(n - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
+        bits = n.bit_length()
+        last, twice = (1 << bits) - 1, 2 * bits
+        heap = [rank << twice | i << bits | i + 2 for i, pair in enumerate(zip(piece, piece[1:])) if (rank := pairs[pair[0] << 8 | pair[1]]) is not None]
         heapify(heap)
         while heap:
             entry = heappop(heap)
-            start, stop = entry >> 32 & 0xFFFFFFFF, entry & 0xFFFFFFFF
+            start, stop = entry >> bits & last, entry & last
             middle = end[start]
             if not middle or middle >= n or end[middle] != stop:
                 continue  # one of the two parts has been merged since
             end[start], end[middle], before[stop] = stop, 0, start
             if stop < n and (rank := rank_of(piece[start : end[stop]])) is not None:
-                heappush(heap, rank << 64 | start << 32 | end[stop])
+                heappush(heap, rank << twice | start << bits | end[stop])
             left = before[start]
             if left >= 0 and (rank := rank_of(piece[left:stop])) is not None:
-                heappush(heap, rank << 64 | left << 32 | stop)
+                heappush(heap, rank << twice | left << bits | stop)
         ids, at = [], 0
         while at < n:
             ids.append(rank_of(piece[at : end[at]]))
             at = end[at]
-        return ids
-
-    def _piece_ids(self, pieces: list[bytes]) -> list[list[int]]:
-        """Ids of each of these distinct pieces."""
-        found = self.owner[self.hash.slot(pieces)].tolist()
-        tokens, merged, ids = self.tokens, self.merged, []
-        if len(merged) > _REMEMBERED:
-            merged.clear()
-        for piece, token in zip(pieces, found):
-            if tokens[token] == piece:
-                ids.append([token])
-            elif (known := merged.get(piece)) is not None:
-                ids.append(known)
-            else:
-                known = self.merge(piece)
-                if len(piece) <= _REMEMBERED_BYTES:
-                    merged[piece] = known
-                ids.append(known)
-        return ids
+        return tuple(ids)
+
+    def _learn(self, runs: set[str]) -> None:
+        """Finds the ids of runs and of the pieces in them."""
+        known, tokens, split = self.known, self.tokens, dict(zip(runs, map(self.split.findall, runs)))
+        pieces = list(set(chain.from_iterable(split.values())).difference(known))
+        coded = list(map(str.encode, pieces))
+        for piece, code, token in zip(pieces, coded, self.owner[self.hash.slot(coded)].tolist()):
+            known[piece] = self.single[token] if tokens[token] == code else self.merge(code)
+        for run, parts in split.items():
+            if len(parts) > 1:
+                known[run] = tuple(chain.from_iterable(map(known.__getitem__, parts)))
 
     def _runs(self, text: str) -> list[str]:
         """Parts of the text that can be split into pieces each on its own.
@@ -160,44 +157,31 @@ class ByteBpe:
         first, *rest = text.split(" ")
         return [first, *map(" ".__add__, rest)] if first else list(map(" ".__add__, rest))
 
-    def _run_ids(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of these runs, and how many each has."""
-        split = list(map(self.split.findall, runs))
-        pieces: dict[str, int] = {}
-        places = [pieces.setdefault(piece, len(pieces)) for piece in chain.from_iterable(split)]
-        ids = self._piece_ids(list(map(str.encode, pieces)))
-        of_pieces = [ids[i] for i in places]
-        flat = np.fromiter(chain.from_iterable(of_pieces), np.uint32)
-        ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, of_pieces), np.int64, len(of_pieces)))))
-        bounds = np.concatenate(([0], np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))))
-        return flat, np.diff(ends[bounds])
-
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; null texts have none."""
         out, start = [], 0
         while start < len(texts):
-            runs, bounds, chars, at = [], [0], 0, start
-            while at < len(texts) and (chars < _BLOCK_CHARS or at == start):
-                if texts[at]:
-                    runs += self._runs(texts[at])
-                    chars += len(texts[at])
-                bounds.append(len(runs))
-                at += 1
-            out += self._encoded(runs, bounds)
-            start = at
+            runs, chars = [], 0
+            while start < len(texts) and (chars < _BLOCK_CHARS or not runs):
+                runs.append(self._runs(texts[start]) if texts[start] else [])
+                chars += len(texts[start] or "")
+                start += 1
+            out += self._encoded(runs)
         return out
 
-    def _encoded(self, runs: list[str], bounds: list[int]) -> list[np.ndarray]:
-        if not runs:
-            return [np.zeros(0, np.uint32)] * (len(bounds) - 1)
-        coded = pa.array(runs, pa.string()).dictionary_encode()
-        flat, lengths = self._run_ids(coded.dictionary.to_pylist())
-        codes = coded.indices.to_numpy()
-        counts, firsts = lengths[codes], (np.cumsum(lengths) - lengths)[codes]
-        ends = np.cumsum(counts)
-        ids = flat[np.arange(ends[-1]) + np.repeat(firsts - ends + counts, counts)]
-        ends = np.concatenate(([0], ends))
-        return [ids[ends[a] : ends[b]] for a, b in zip(bounds, bounds[1:])]
+    def _encoded(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Ids of texts that are given as runs."""
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        new = set(chain.from_iterable(texts)).difference(self.known)
+        if new:
+            self._learn(new)
+        known = self.known.__getitem__
+        ids = [np.fromiter(chain.from_iterable(map(known, runs)), np.uint32) for runs in texts]
+        for run in [run for run in new if len(run) > _REMEMBERED_CHARS]:
+            for part in {run, *self.split.findall(run)}:
+                self.known.pop(part, None)
+        return ids
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
