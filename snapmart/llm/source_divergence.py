@@ -24,7 +24,7 @@ _NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: Shares are whole numbers of so many parts.
 UNIT = 1_000_000_000
 #: Terms times sources in one block of run-length columns.
-BLOCK_CELLS = 1 << 20
+BLOCK_CELLS = 1 << 16
 TEXT_BYTES = 4 << 20
 
 
