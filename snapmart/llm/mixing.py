@@ -39,16 +39,16 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...], sha
     """
     names = sorted(sizes, key=lambda name: (name is None, name or ""))
     weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
-    left, open_names, targets = share * sum(sizes.values()), set(names), {}
+    left, open_names, targets = share * sum(sizes.values()), names, {}
     while open_names:
-        unit = left / sum(weight[name] for name in sorted(open_names, key=names.index))
-        full = [name for name in names if name in open_names and unit * weight[name] > most * sizes[name]]
+        unit = left / sum(weight[name] for name in open_names)
+        full = [name for name in open_names if unit * weight[name] > most * sizes[name]]
         for name in full or open_names:
             targets[name] = most * sizes[name] if full else unit * weight[name]
         if not full:
             break
         left -= sum(targets[name] for name in full)
-        open_names -= set(full)
+        open_names = [name for name in open_names if name not in targets]
     return targets
 
 
@@ -104,8 +104,8 @@ def mixed_documents(
     most_blocks = max((-(-r["n"] // BLOCK) for r in totals.values()), default=1)
     decided = []
     while True:
-        block = F.pmod(F.xxhash64("doc_id", "size", F.lit(most_blocks)), "blocks")
-        balance = _balance(last=most_blocks == 1)
+        block = F.pmod(F.xxhash64("doc_id", "size", *keep, F.lit(most_blocks)), "blocks")
+        balance = _balance(most_blocks == 1, keep)
         moved = open_rows.withColumn("block", block).groupBy("place", "block").applyInPandas(balance, open_rows.schema)
         moved = stored(moved, "balanced-documents")
         if most_blocks == 1:
@@ -120,9 +120,9 @@ def mixed_documents(
     )
 
 
-def _balance(last: bool):
+def _balance(last: bool, keep: tuple[str, ...]):
     def balance(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "size"], ignore_index=True)
+        rows = rows.sort_values(["doc_id", "size", *keep], ignore_index=True)
         random = np.random.default_rng([int(rows.place[0]), len(rows), int(rows["size"].sum())])
         rows = rows.iloc[random.permutation(len(rows))]
         chances = balanced(rows.chance.tolist(), rows["size"].astype(float).tolist(), random, last)
