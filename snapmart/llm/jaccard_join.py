@@ -165,7 +165,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     first = stored(own.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("set")), "set-ids")
 
     rows = signed.select("set_id", "doc_id", F.explode("signatures").alias("signature"))
-    shared = stored(_shared(rows, F.shiftright("set_id", 32).cast("int")), "shared-signatures")
+    shared = stored(_shared(rows, F.col("set_id")), "shared-signatures")
     members = (
         rows.select("signature", "doc_id").join(shared, "signature")
         .join(own.select("doc_id", "set_id"), "doc_id").join(first, "set_id")

@@ -38,29 +38,56 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 @dataclass(frozen=True)
 class Disclosure:
-    """A word within `window` characters of an entity is removed from all texts, if it gives away at least `share` of the
-    information on the entity. `prior` is the number of texts that what is known without the word counts as."""
+    """A word within `window` characters of an entity is removed from all texts, if it gives the entity away up to at most
+    `open_bits` of information. `prior` is the number of further texts with the word, but without the entity, that are
+    reckoned with. None of this depends on the number of texts."""
 
     window: int = 60
     prior: float = 0.5
-    share: float = 0.95
+    open_bits: float = 0.75
+
+
+#: Items whose results are gathered in one array before it joins the others.
+_CHUNK = 256
+
+
+def gathered(items: Column, made: str, step: Callable[[Column, Column], Column]) -> Column:
+    """Walks over items with step(state, item), which returns struct<at, made> with perhaps one more entry in made.
+
+    Returns the last `at`, from 0 on, and all of made, whose type is given. Appending
+    copies an array, so entries are gathered in chunks: a text with very many matches
+    takes little longer for each.
+    """
+    none = F.array().cast(f"array<{made}>")
+
+    def walk(items: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_CHUNK))
+
+        def add(state: Column, first: Column) -> Column:
+            chunk = F.aggregate(F.slice(items, first, F.lit(_CHUNK)), F.struct(state["at"].alias("at"), none.alias("made")), step)
+            return F.get(F.transform(F.array(chunk), lambda new: F.struct(new["at"].alias("at"), F.array_append(state["made"], new["made"]).alias("made"))), 0)
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{made}>>").alias("made"))
+        return F.aggregate(firsts, start, add, lambda state: F.struct(state["at"].alias("at"), F.flatten(state["made"]).alias("made")))
+
+    # A parameter of a lambda is computed once, an expression inside it at every step.
+    return F.get(F.transform(F.array(items), walk), 0)
 
 
 def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
     """All matches, leftmost first without overlaps, or those whose value is wanted, as array<struct<start, end, value>>."""
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        more = F.array_append(state["spans"], span)
-        more = more if wanted is None else F.when(wanted(pair["value"]), more).otherwise(state["spans"])
-        return F.struct(end.alias("at"), more.alias("spans"))
+        more = F.array_append(state["made"], span)
+        more = more if wanted is None else F.when(wanted(pair["value"]), more).otherwise(state["made"])
+        return F.struct(end.alias("at"), more.alias("made"))
 
     pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap"))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+    return gathered(pairs, "struct<start:int,end:int,value:string>", add)["made"]
 
 
 def _digits(value: Column) -> Column:
@@ -158,10 +185,10 @@ def _revealing(documents: DataFrame, with_entity: DataFrame, disclosure: Disclos
     together = near.groupBy("word", "entity").agg(F.sum("copies").alias("both"))
     with_word = documents.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     mentions = near.select("entity", "text_id", "copies").distinct().groupBy("entity").agg(F.sum("copies").alias("mentions"))
-    before = F.col("mentions") / F.lit(documents.count())
-    after = (F.col("both") + disclosure.prior * before) / (F.col("texts") + disclosure.prior)
     telling = together.join(with_word, "word").join(mentions, "entity")
-    return telling.where((before < 1) & (F.log2(after / before) >= -disclosure.share * F.log2(before))).select("word").distinct()
+    # An entity that all texts mention is no news.
+    known = F.col("both") / (F.col("texts") + disclosure.prior)
+    return telling.where((F.col("mentions") < documents.count()) & (-F.log2(known) <= disclosure.open_bits)).select("word").distinct()
 
 
 def _places(spans: Column, rank: int | None = None) -> Column:
@@ -183,13 +210,12 @@ def without_personal_data(documents: DataFrame, disclosure: Disclosure = Disclos
     kinds = F.array(*(F.lit(f"[{kind.upper()}]") for kind in (*PATTERNS, TERM)))
     def replace(state: Column, s: Column) -> Column:
         gap = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
-        more = F.struct(s["end"].alias("at"), F.array_append(state["parts"], F.concat(gap, F.get(kinds, s["rank"]))).alias("parts"))
-        longer = F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["parts"].alias("parts"))
+        more = F.struct(s["end"].alias("at"), F.array_append(state["made"], F.concat(gap, F.get(kinds, s["rank"]))).alias("made"))
+        longer = F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["made"].alias("made"))
         return F.when(s["start"] >= state["at"], more).otherwise(longer)
 
-    def whole(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate(F.array_sort(F.concat(_places(F.col("spans")), _places(F.col("terms"), len(PATTERNS)))), start, replace, whole)
-    return personal_spans(documents, disclosure, keep).select("doc_id", *keep, clean.alias("text"))
+    spans = F.array_sort(F.concat(_places(F.col("spans")), _places(F.col("terms"), len(PATTERNS))))
+    done = gathered(spans, "string", replace)
+    clean = F.concat(F.array_join("done.made", ""), F.substring(F.col("text"), F.col("done.at") + 1, F.length("text")))
+    found = personal_spans(documents, disclosure, keep).select("doc_id", *keep, "text", done.alias("done"))
+    return found.select("doc_id", *keep, clean.alias("text"))

@@ -1,6 +1,7 @@
 """Personal data: positions against Python's re, revealing words, replaced texts."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -69,3 +70,18 @@ def test_empty_table_and_nulls(spark):
     rows = spark.createDataFrame([(None, None), (1, "a@b.cd"), (1, "a@b.cd")], "doc_id long, text string")
     got = personal_data.personal_spans(rows).select(F.size("spans")).collect()
     assert sorted(r[0] for r in got) == [0, 1, 1]
+
+
+def test_one_name_beside_one_address_reveals_it_in_a_small_corpus(spark):
+    """Made-up texts; the rule must not wait for thousands of them."""
+    rows = [(i, f"plain words number {i} and the rest") for i in range(20)] + [(50, "write to Zebulon at zz@post.example and the rest")]
+    got = {r.doc_id: r.text for r in personal_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert "Zebulon" not in got[50] and "[EMAIL]" in got[50] and "and the rest" in got[50] and got[3] == rows[3][1]
+
+
+def test_a_text_with_very_many_addresses(spark):
+    n = 100_000
+    table = spark.createDataFrame([(1, " ".join(f"a{i}@b.example" for i in range(n)))], "doc_id long, text string")
+    start = time.monotonic()
+    spans = table.select("text", personal_data.formatted_spans(F.col("text")).alias("s")).select(F.size("s"), F.element_at("s", -1)["end"], F.length("text")).first()
+    assert spans[0] == n and spans[1] == spans[2] and time.monotonic() - start < 60
