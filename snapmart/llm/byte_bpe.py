@@ -25,8 +25,9 @@ from snapmart.llm.word_hashes import mixed
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Parts of texts whose ids a worker remembers, and their greatest length in characters; together at most about 250 MB.
-_REMEMBERED, _REMEMBERED_CHARS = 900_000, 48
+#: Parts of texts whose ids a worker remembers, and their greatest length in characters; together at most about 180 MB.
+_REMEMBERED, _REMEMBERED_CHARS = 700_000, 48
+_remembered: dict[int, dict[str, tuple[int, ...]]] = {}
 #: Texts are split together up to so many characters.
 _BLOCK_CHARS = 1 << 20
 
@@ -100,7 +101,13 @@ class ByteBpe:
         self.space_after_space = regex.compile(r"\s ")
         self.pairs = [self.ranks.get(bytes(divmod(pair, 256))) for pair in range(65536)]
         self.single = [(i,) for i in range(len(self.tokens))]
-        self.known: dict[str, tuple[int, ...]] = {}
+        # Workers outlive jobs and keep their earlier models, so all models of one vocabulary share what is remembered.
+        vocabulary = hash(tuple(self.tokens))
+        if vocabulary not in _remembered:
+            for known in _remembered.values():
+                known.clear()
+            _remembered.clear()
+        self.known = _remembered.setdefault(vocabulary, {})
 
     def __getstate__(self):
         return self.tokens, self.hash, self.owner
@@ -187,8 +194,8 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-def encoded_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """doc_id, token_ids (array<int>) and decoded (binary) for each row of documents (doc_id, text).
+def encoded_documents(documents: DataFrame, ranks_path: str, decoded: bool = True) -> DataFrame:
+    """doc_id, token_ids (array<int>) and, if wanted, decoded (binary) for each row of documents (doc_id, text).
 
     A null text is empty. Repeated rows stay. Other columns are ignored. ranks_path is
     read where the job starts; executors get the vocabulary, which has a fixed size.
@@ -198,9 +205,10 @@ def encoded_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
         ids = model.encode(texts)
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
         flat = np.concatenate([*ids, np.zeros(0, np.uint32)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), pa.array(map(model.decode, ids), pa.binary())]
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+        return [lists, pa.array(map(model.decode, ids), pa.binary())] if decoded else [lists]
 
-    return _for_texts(documents, ranks_path, columns, "token_ids array<int>, decoded binary")
+    return _for_texts(documents, ranks_path, columns, "token_ids array<int>" + ", decoded binary" * decoded)
 
 
 def digests(documents: DataFrame, ranks_path: str) -> DataFrame:
