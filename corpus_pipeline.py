@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id and token_ids of every document."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return byte_bpe.encoded_documents(docs, ranks).select("doc_id", "token_ids")
+    return byte_bpe.encoded_documents(docs, ranks, decoded=False)
 
 
 STAGES = [
