@@ -111,7 +111,7 @@ def clean_batch(batch: DataFrame, run_ts: datetime, settings: Settings) -> DataF
     return clean.withColumn(PARTITION, utc_date(F.col("fetched_at")))
 
 
-def _start(
+def start_batches(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
@@ -138,7 +138,7 @@ def bronze_to_silver(
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_new_rows(spark, clean_batch(batch, run_ts, settings), silver_path, ["source_path", "row_position"], PARTITION)
 
-    return _start(quote_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint, available_now, "bronze_to_silver")
+    return start_batches(quote_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint, available_now, "bronze_to_silver")
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -176,7 +176,7 @@ def _snapshot_refresh(
             .parquet(gold_path)
         )
 
-    return _start(quote_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint, available_now, name)
+    return start_batches(quote_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint, available_now, name)
 
 
 def snapshot_mart_refresh(
@@ -292,4 +292,4 @@ def payload_landing_stream(
         bad = quarantined_bodies(batch).withColumn("received_date", utc_date(dated))
         append_new_rows(spark, bad, quarantine_path, ["source_path"], "received_date")
 
-    return _start(payload_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint, available_now, "payload_landing")
+    return start_batches(payload_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint, available_now, "payload_landing")
