@@ -25,8 +25,8 @@ from snapmart.llm.word_hashes import mixed
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Parts of texts whose ids a worker remembers, and their greatest length in characters; together at most about 180 MB.
-_REMEMBERED, _REMEMBERED_CHARS = 700_000, 48
+#: Parts of texts whose ids a worker remembers, and their greatest length in characters; together at most about 100 MB.
+_REMEMBERED, _REMEMBERED_CHARS = 400_000, 48
 _remembered: dict[int, dict[str, tuple[int, ...]]] = {}
 #: Texts are split together up to so many characters.
 _BLOCK_CHARS = 1 << 20
