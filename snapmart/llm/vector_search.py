@@ -51,6 +51,16 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def _balance(points: np.ndarray, sample: np.ndarray, nearest: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
+    """Moves the centroids of the smallest clusters into the largest ones, which are split that way."""
+    mean = len(sample) / len(points)
+    large = np.argsort(-sizes)[: np.count_nonzero(sizes > 2 * mean)]
+    small = np.argsort(sizes)[: np.count_nonzero(sizes < mean / 2)]
+    members, ends = np.argsort(nearest, kind="stable"), np.cumsum(sizes)
+    for split, moved in zip(large, small):
+        points[moved] = sample[members[random.integers(ends[split] - sizes[split], ends[split])]]
+
+
 @dataclass
 class Centroids:
     """Centroids with the graph of their neighbours."""
@@ -66,12 +76,14 @@ class Centroids:
         random = np.random.default_rng(5)
         sample = lifted(sample, norm)
         points = sample[random.choice(len(sample), min(count, len(sample)), replace=False)]
-        for _ in range(10):
+        for step in range(16):
             nearest = np.concatenate([_distances(part, points).argmin(axis=1) for part in np.array_split(sample, 1 + len(sample) // 2048)])
             sizes = np.bincount(nearest, minlength=len(points))
             sums = np.zeros_like(points)
             np.add.at(sums, nearest, sample)
             points = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], points)
+            if step < 12:
+                _balance(points, sample, nearest, sizes, random)
         links = min(settings.links, len(points))
         graph = np.concatenate([np.argsort(_distances(part, points), axis=1)[:, :links] for part in np.array_split(points, 1 + len(points) // 1024)])
         # One random link each keeps distant parts connected.
@@ -155,11 +167,11 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, settings: Se
     """query_id, rank (from 1), vec_id and score of about the k greatest inner products of each query.
 
     Both tables have vec_id and embedding. Null and zero vectors, and those with null or
-    non-finite components, take no part, nor do vectors of another length than most.
-    A query's own vec_id is no candidate; ties go to the smaller vec_id. Repeated rows
-    count once. Every other vector is in the index.
+    non-finite components, take no part. Vectors are compared with those of their length;
+    each length has an index of its own, so lengths should be few. A query's own vec_id is
+    no candidate; ties go to the smaller vec_id. Repeated rows count once. Every other
+    vector is in an index.
     """
-    spark = vectors.sparkSession
 
     def clean(rows: DataFrame) -> DataFrame:
         rows = rows.where("vec_id is not null").where(usable(F.col("embedding")))
@@ -170,13 +182,22 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, settings: Se
     lengths = vectors.groupBy(F.size("v").alias("length")).agg(
         F.count("*").alias("n"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))).alias("norm")
     )
-    main = lengths.orderBy(F.desc("n"), "length").first()
-    if main is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    vectors, queries = vectors.where(F.size("v") == main.length), clean(queries).where(F.size("v") == main.length)
+    queries = clean(queries)
+    found = [
+        _nearest_of_length(queries.where(F.size("v") == r.length), vectors.where(F.size("v") == r.length), r.n, r.norm, k, settings)
+        for r in lengths.orderBy("length").collect()
+    ]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_of_length(queries: DataFrame, vectors: DataFrame, n: int, norm: float, k: int, settings: Settings) -> DataFrame:
+    """nearest_vectors for n vectors of one length, none longer than norm."""
+    spark = vectors.sparkSession
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.sample).toArrow()
-    count = max(1, min(settings.lists, main.n // settings.list_size))
-    index = Centroids.trained(matrix(sample["v"]), main.norm, count, k, settings)
+    count = max(1, min(settings.lists, n // settings.list_size))
+    index = Centroids.trained(matrix(sample["v"]), norm, count, k, settings)
     shared = spark.sparkContext.broadcast(index)
 
     def post(batches):
@@ -193,7 +214,7 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, settings: Se
     shared_sizes = spark.sparkContext.broadcast(sizes)
 
     # At most a quarter of the table, so that about 4 k entries at least lie above a query's floor.
-    known = sample.slice(0, min(len(sample), main.n // 4))
+    known = sample.slice(0, min(len(sample), n // 4))
     shared_sample = spark.sparkContext.broadcast((known["vec_id"].to_numpy(), matrix(known["v"])))
 
     def probe(least: int):

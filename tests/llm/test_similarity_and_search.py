@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from snapmart.llm import exact_topk, jaccard_join, vector_search
 
@@ -54,6 +55,52 @@ def test_exact_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_blocks_below_the_cutoff_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(exact_topk, "VECTOR_BLOCK", 100)
+    monkeypatch.setattr(exact_topk, "QUERY_BLOCK", 20)
+    asked, open_blocks = [], exact_topk.open_blocks
+
+    def counted(lists, cutoffs):
+        found = open_blocks(lists, cutoffs)
+        asked.append((found.count(), lists.where("vec_id is null").count()))
+        return found
+
+    monkeypatch.setattr(exact_topk, "open_blocks", counted)
+    values = np.random.default_rng(4).integers(-9, 10, (1000, 8))
+    values[:40] = values[0]
+    rows = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(values)], "vec_id long, v array<double>")
+    got = exact_topk.exact_top_k(rows.where("vec_id % 20 = 0"), rows, 5).collect()
+    expected = []
+    for q in range(0, 1000, 20):
+        best = sorted((-int(values[q] @ v), i) for i, v in enumerate(values) if i != q)[:5]
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == expected
+    (open_, all_), = asked
+    assert all_ == 50 * 11 and 0 < open_ < all_ / 2
+
+
+def test_each_length_has_an_index(spark):
+    random = np.random.default_rng(7)
+    values = [random.normal(0, 1, 4 if i % 3 else 6) for i in range(90)] + [np.ones(2)]
+    rows = vectors(spark, [[float(x) for x in v] for v in values]).withColumn("embedding", F.col("embedding").cast("array<double>"))
+    got = vector_search.nearest_vectors(rows.where("vec_id % 10 = 0"), rows, 3).collect()
+    expected = []
+    for q in range(0, 91, 10):
+        own = sorted((-float(values[q] @ v), i) for i, v in enumerate(values) if i != q and len(v) == len(values[q]))
+        expected += [(q, rank, i) for rank, (_, i) in enumerate(own[:3], 1)]
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == expected
+
+
+def test_lists_are_balanced():
+    random = np.random.default_rng(9)
+    sample = random.normal(0, 1, (4000, 8))
+    sample[:3000] = 3 + random.normal(0, 0.05, (3000, 8))  # three quarters lie close together
+    norm = float(np.linalg.norm(sample, axis=1).max())
+    index = vector_search.Centroids.trained(sample, norm, 40, 10, vector_search.Settings())
+    sizes = np.bincount(index.lists_of(vector_search.lifted(sample, norm))[:, 0], minlength=40)
+    assert sizes.max() <= 4 * sizes.mean()
+
+
 def test_nearest_vectors_recall(spark):
     random = np.random.default_rng(3)
     values = random.normal(0, 1, (3000, 16))
