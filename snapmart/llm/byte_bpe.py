@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import chain
+from weakref import WeakValueDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,14 @@ from snapmart.llm.word_hashes import mixed
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+
+class Known(dict[str, tuple[int, ...]]):
+    """Ids of parts of texts; goes when no model uses it any more."""
+
+
 #: Parts of texts whose ids a worker remembers, and their greatest length in characters; together at most about 100 MB.
 _REMEMBERED, _REMEMBERED_CHARS = 400_000, 48
-_remembered: dict[int, dict[str, tuple[int, ...]]] = {}
+_remembered: WeakValueDictionary[int, Known] = WeakValueDictionary()
 #: Texts are split together up to so many characters.
 _BLOCK_CHARS = 1 << 20
 
@@ -101,13 +107,8 @@ class ByteBpe:
         self.space_after_space = regex.compile(r"\s ")
         self.pairs = [self.ranks.get(bytes(divmod(pair, 256))) for pair in range(65536)]
         self.single = [(i,) for i in range(len(self.tokens))]
-        # Workers outlive jobs and keep their earlier models, so all models of one vocabulary share what is remembered.
-        vocabulary = hash(tuple(self.tokens))
-        if vocabulary not in _remembered:
-            for known in _remembered.values():
-                known.clear()
-            _remembered.clear()
-        self.known = _remembered.setdefault(vocabulary, {})
+        # A worker may hold models of earlier jobs too; those of one vocabulary share what is remembered.
+        self.known = _remembered.setdefault(hash(tuple(self.tokens)), Known())
 
     def __getstate__(self):
         return self.tokens, self.hash, self.owner

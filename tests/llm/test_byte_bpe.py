@@ -1,6 +1,8 @@
 """Byte-level BPE against tiktoken, on texts with every kind of character."""
 
+import gc
 import os
+import weakref
 
 import numpy as np
 import pytest
@@ -51,3 +53,14 @@ def test_documents(spark, ranks_path, library):
         (i, library.encode_ordinary(t or ""), (t or "").encode()) for i, t, _ in rows
     ]
     assert byte_bpe.encoded_documents(documents.limit(0), ranks_path).count() == 0
+
+
+def test_remembered_ids_go_with_their_models():
+    tokens = [bytes([i]) for i in range(256)] + [b"ab"]
+    first, second = byte_bpe.ByteBpe(tokens), byte_bpe.ByteBpe(tokens)
+    assert [ids.tolist() for ids in first.encode(["ab b", None])] == [[256, 32, 98], []]
+    assert second.known is first.known and len(first.known)
+    kept = weakref.ref(first.known)
+    del first, second
+    gc.collect()
+    assert kept() is None
