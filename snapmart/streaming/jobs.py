@@ -9,8 +9,9 @@ idempotent: a batch replayed after a failure writes nothing twice.
   even days later) are dropped against what is already stored; the check
   reads only the partitions (fetch dates) the batch touches.
 * Per-snapshot gold (mart, summary) is recomputed from silver for every
-  fetch date a batch touches and written by dynamic partition overwrite, so
-  a snapshot that grows is replaced, never duplicated.
+  snapshot a batch touches and written as that batch's version. Readers take
+  the newest version of each snapshot, so one that grows is replaced, never
+  duplicated, and the others keep their files.
 * Latest asset state is a streaming aggregation whose state holds one row
   per (currency, asset): the newest record by (fetched_at, source_path,
   row_position), so a late file never overwrites a newer quote. Each batch's
@@ -23,26 +24,30 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.functions.timefn import utc_date
 from snapmart.operators.cleaning import clean_records, dedupe_records
 from snapmart.operators.history import (
+    ASSET_KEY,
     LATEST_STATE_COLUMNS,
     latest_asset_state,
     mart_history,
     merge_latest_state,
     summary_history,
 )
-from snapmart.schemas import CLEAN_COLUMNS, QUOTE_ROWS_SCHEMA, RAW_PAYLOADS_SCHEMA
+from snapmart.schemas import CLEAN_COLUMNS, QUOTE_ROWS_SCHEMA, RAW_PAYLOADS_SCHEMA, RECORD_KEY
 from snapmart.settings import DEFAULT, Settings
 from snapmart.sources.payloads import parse_market_payloads, quarantined_bodies
 
 PARTITION = "fetch_date"
-# Names the folder of one snapshot within its date, so that others keep their files.
-SNAPSHOT = "snapshot"
+RECEIVED = "received_date"
+# The batch that wrote a row of a versioned table; such a table belongs to one checkpoint.
+VERSION = "version"
+# Files that a batch adds to a partition at most.
+FILES_PER_PARTITION = 4
 
 
 def quote_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,44 +70,47 @@ def payload_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written; any other fault of the storage is raised."""
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A written table, or None before its first write; any other fault of the storage is raised."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
+            return None
         raise
 
 
-def _dates_in(batch: DataFrame, column: str) -> list:
-    # Only the distinct partition values of one micro-batch reach the driver
-    # (a handful of dates), to prune the read of already-stored rows.
-    return [r[0] for r in batch.select(column).distinct().collect()]
-
-
 def append_new_rows(
-    spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition: str
-) -> list:
-    """Append rows whose keys are not stored yet; returns the partitions touched.
+    spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition: str, touched: list
+) -> None:
+    """Append rows whose keys are not stored yet; ``touched`` has every partition that the rows belong to.
 
-    Stored rows are read only in the partitions of this batch, so the cost of
-    the check follows the batch, not the table.
+    Stored rows are read only in those partitions, so the cost of the check follows
+    the batch, not the table. Rows meet by partition before they are written. Otherwise
+    each task would add a file to each partition, and later batches would list them all.
     """
-    rows = rows.persist()
-    try:
-        touched = _dates_in(rows, partition)
-        if not touched:
-            return []
-        fresh = rows
-        if _exists(spark, path):
-            stored = spark.read.parquet(path).where(F.col(partition).isin(touched)).select(*keys)
-            fresh = rows.join(stored, keys, "left_anti")
-        fresh.write.mode("append").partitionBy(partition).parquet(path)
-        return touched
-    finally:
-        rows.unpersist()
+    known = stored(spark, path)
+    if known is not None:
+        rows = rows.join(known.where(F.col(partition).isin(touched)).select(*keys), keys, "left_anti")
+    part = F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_PARTITION))
+    rows.repartition(partition, part).write.mode("append").partitionBy(partition).parquet(path)
+
+
+def dates_in(batch: DataFrame, column: str) -> list:
+    """The distinct UTC dates of one batch; only this handful of values reaches the driver."""
+    return [r[0] for r in batch.select(utc_date(F.col(column))).distinct().collect()]
+
+
+def write_version(rows: DataFrame, path: str, batch_id: int, key: str) -> None:
+    """Store what a batch computed anew, as a version of its own; a replayed batch replaces its version."""
+    writer = rows.withColumn(VERSION, F.lit(batch_id).cast("long")).repartition(FILES_PER_PARTITION, key).write
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(path)
+
+
+def newest_versions(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The rows that the last batch to touch each ``key`` wrote for it."""
+    newest = F.max(VERSION).over(Window.partitionBy(key))
+    return spark.read.parquet(path).withColumn("_newest", newest).where(F.col(VERSION) == F.col("_newest")).drop("_newest", VERSION)
 
 
 def clean_batch(batch: DataFrame, run_ts: datetime, settings: Settings) -> DataFrame:
@@ -111,6 +119,14 @@ def clean_batch(batch: DataFrame, run_ts: datetime, settings: Settings) -> DataF
     return clean.withColumn(PARTITION, utc_date(F.col("fetched_at")))
 
 
+def append_to_silver(spark: SparkSession, batch: DataFrame, silver_path: str, run_ts: datetime, settings: Settings) -> list:
+    """Clean one micro-batch and store the records that silver lacks; returns the fetch dates in the batch."""
+    touched = dates_in(batch, "fetched_at")
+    if touched:
+        append_new_rows(spark, clean_batch(batch, run_ts, settings), silver_path, RECORD_KEY, PARTITION, touched)
+    return touched
+
+
 def start_batches(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -136,7 +152,7 @@ def bronze_to_silver(
     """Clean raw rows as files land into an append-only silver table, partitioned by fetch date."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(spark, clean_batch(batch, run_ts, settings), silver_path, ["source_path", "row_position"], PARTITION)
+        append_to_silver(spark, batch, silver_path, run_ts, settings)
 
     return start_batches(quote_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint, available_now, "bronze_to_silver")
 
@@ -159,22 +175,14 @@ def _snapshot_refresh(
     name: str,
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = append_new_rows(
-            spark, clean_batch(batch, run_ts, settings), silver_path, ["source_path", "row_position"], PARTITION
-        )
+        touched = append_to_silver(spark, batch, silver_path, run_ts, settings)
         if not touched:
             return
         # Recompute the batch's snapshots in full from silver, hash-partitioned
         # by snapshot so per-snapshot windows add no shuffle.
         silver = read_silver(spark, silver_path).where(F.col(PARTITION).isin(touched))
         silver = silver.join(batch.select("source_path").distinct(), "source_path", "left_semi").repartition("source_path")
-        out = model(silver).withColumn(PARTITION, utc_date(F.col("fetched_at"))).withColumn(SNAPSHOT, F.md5("source_path"))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION, SNAPSHOT)
-            .parquet(gold_path)
-        )
+        write_version(model(silver), gold_path, batch_id, "source_path")
 
     return start_batches(quote_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint, available_now, name)
 
@@ -215,8 +223,9 @@ def snapshot_summary_refresh(
     )
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(PARTITION, SNAPSHOT)
+def read_snapshots(spark: SparkSession, gold_path: str) -> DataFrame:
+    """The current gold rows of every snapshot."""
+    return newest_versions(spark, gold_path, "source_path")
 
 
 STATE_VERSION = "state_version"
@@ -227,15 +236,16 @@ def read_state(spark: SparkSession, state_path: str, before: int | None = None)
     versions = spark.read.parquet(state_path)
     if before is not None:
         versions = versions.where(F.col(STATE_VERSION) < before)
-    newest = versions.agg(F.max(STATE_VERSION).alias("_v"))
-    return versions.join(F.broadcast(newest), versions[STATE_VERSION] == newest["_v"]).select(*LATEST_STATE_COLUMNS)
+    # One number reaches the driver; as a literal it keeps older versions from being read.
+    newest = versions.agg(F.max(STATE_VERSION)).first()[0]
+    return versions.where(F.col(STATE_VERSION) == F.lit(newest)).select(*LATEST_STATE_COLUMNS)
 
 
 def write_state(spark: SparkSession, updates: DataFrame, state_path: str, batch_id: int) -> None:
     """Merge one batch into the state before it, as a version of its own; a replayed batch replaces its version."""
-    current = read_state(spark, state_path, before=batch_id) if _exists(spark, state_path) else None
+    current = read_state(spark, state_path, before=batch_id) if stored(spark, state_path) is not None else None
     merged = merge_latest_state(current, updates).withColumn(STATE_VERSION, F.lit(batch_id).cast("long"))
-    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = merged.repartition(FILES_PER_PARTITION, *ASSET_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(STATE_VERSION).parquet(state_path)
 
 
@@ -286,10 +296,13 @@ def payload_landing_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = F.col("received_at")
-        records = parse_market_payloads(batch).withColumn("received_date", utc_date(dated))
-        append_new_rows(spark, records, records_path, ["source_path", "record_position"], "received_date")
-        bad = quarantined_bodies(batch).withColumn("received_date", utc_date(dated))
-        append_new_rows(spark, bad, quarantine_path, ["source_path"], "received_date")
+        touched = dates_in(batch, "received_at")
+        if not touched:
+            return
+        received = utc_date(F.col("received_at"))
+        records = parse_market_payloads(batch).withColumn(RECEIVED, received)
+        append_new_rows(spark, records, records_path, ["source_path", "record_position"], RECEIVED, touched)
+        bad = quarantined_bodies(batch).withColumn(RECEIVED, received)
+        append_new_rows(spark, bad, quarantine_path, ["source_path"], RECEIVED, touched)
 
     return start_batches(payload_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint, available_now, "payload_landing")

@@ -3,8 +3,8 @@
 A listing is complete only after many calls, some of them retried, so a batch changes
 listings that earlier batches began. Responses are stored as they came, in a fixed
 number of folders by a hash of their listing. A batch reads the folders that it touches,
-puts its listings together again and replaces their marts. Every write gives the same
-result when a batch is repeated after a failure.
+puts its listings together again and stores their marts as a new version; other listings
+keep theirs. Every write gives the same result when a batch is repeated after a failure.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from snapmart.operators.cleaning import clean_records
 from snapmart.operators.gold import analytics_mart
 from snapmart.operators.listings import listing_records, unusable_responses
 from snapmart.settings import DEFAULT, Settings
-from snapmart.sinks.partitions import exists, replace_partitions
-from snapmart.streaming.jobs import append_new_rows, start_batches
+from snapmart.streaming.jobs import append_new_rows, newest_versions, start_batches, write_version
 
 BUCKET = "listing_bucket"
 LISTING_KEY = ["listing_id", "response_id"]
@@ -56,24 +55,21 @@ def listing_mart_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates(LISTING_KEY).withColumn(BUCKET, bucket)
-        touched = append_new_rows(spark, batch, f"{root}/responses", LISTING_KEY, BUCKET)
+        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
         if not touched:
             return
+        append_new_rows(spark, batch, f"{root}/responses", LISTING_KEY, BUCKET, touched)
         bad = unusable_responses(batch).withColumn(BUCKET, bucket)
-        append_new_rows(spark, bad, f"{root}/quarantine", LISTING_KEY, BUCKET)
+        append_new_rows(spark, bad, f"{root}/quarantine", LISTING_KEY, BUCKET, touched)
         listings = batch.select("listing_id").distinct()
         known = spark.read.schema(batch.schema).parquet(f"{root}/responses").where(F.col(BUCKET).isin(touched))
         marts = listing_marts(known.join(listings, "listing_id", "left_semi"), run_ts, settings)
         # A listing without mart rows keeps one empty row, which replaces what it had before.
-        marts = listings.join(marts, "listing_id", "left").withColumn(BUCKET, bucket)
-        if exists(spark, f"{root}/mart"):
-            stored = spark.read.schema(marts.schema).parquet(f"{root}/mart").where(F.col(BUCKET).isin(touched))
-            marts = marts.unionByName(stored.join(listings, "listing_id", "left_anti"))
-        replace_partitions(marts, f"{root}/mart", BUCKET)
+        write_version(listings.join(marts, "listing_id", "left"), f"{root}/mart", batch_id, "listing_id")
 
     return start_batches(stream, handle, f"{root}/checkpoint", available_now, "listing_mart")
 
 
 def read_listing_marts(spark: SparkSession, root: str) -> DataFrame:
     """The current marts of all listings."""
-    return spark.read.parquet(f"{root}/mart").where(F.col("response_id").isNotNull()).drop(BUCKET)
+    return newest_versions(spark, f"{root}/mart", "listing_id").where(F.col("response_id").isNotNull())
