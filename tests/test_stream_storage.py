@@ -42,3 +42,18 @@ def test_silver_gets_few_files_for_each_day(spark, scratch_dir, plain_shuffles):
     jobs.bronze_to_silver(spark, f"{scratch_dir}/in", f"{scratch_dir}/silver", f"{scratch_dir}/checkpoint", T0).awaitTermination()
     assert jobs.read_silver(spark, f"{scratch_dir}/silver").count() == 60
     assert len(files(f"{scratch_dir}/silver")) <= jobs.FILES_PER_PARTITION
+
+
+def test_summaries_share_files_and_the_newest_counts(spark, scratch_dir):
+    def run():
+        paths = [f"{scratch_dir}/{name}" for name in ("in", "silver", "gold", "checkpoint")]
+        jobs.snapshot_summary_refresh(spark, *paths, T0).awaitTermination()
+        return {r.source_path: r.total_market_cap for r in jobs.read_snapshots(spark, paths[2]).collect()}
+
+    land(spark, f"{scratch_dir}/in", QUOTE_ROWS_SCHEMA, [quote(n, 0, 1.0) for n in range(30)])
+    assert run() == {f"raw/{n}": 1.0 for n in range(30)}
+    first = files(f"{scratch_dir}/gold")
+    assert len(first) <= jobs.FILES_PER_PARTITION
+    land(spark, f"{scratch_dir}/in", QUOTE_ROWS_SCHEMA, [quote(7, 1, 2.0)])
+    assert run() == {f"raw/{n}": 3.0 if n == 7 else 1.0 for n in range(30)}
+    assert first < files(f"{scratch_dir}/gold")
