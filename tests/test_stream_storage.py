@@ -57,3 +57,17 @@ def test_summaries_share_files_and_the_newest_counts(spark, scratch_dir):
     land(spark, f"{scratch_dir}/in", QUOTE_ROWS_SCHEMA, [quote(7, 1, 2.0)])
     assert run() == {f"raw/{n}": 3.0 if n == 7 else 1.0 for n in range(30)}
     assert first < files(f"{scratch_dir}/gold")
+
+
+def test_marts_share_files_and_the_newest_counts(spark, scratch_dir):
+    def run():
+        paths = [f"{scratch_dir}/{name}" for name in ("in", "silver", "gold", "checkpoint")]
+        jobs.snapshot_mart_refresh(spark, *paths, T0).awaitTermination()
+        return {(r.source_path, r.row_position): r.market_dominance_pct for r in jobs.read_snapshots(spark, paths[2]).collect()}
+
+    land(spark, f"{scratch_dir}/in", QUOTE_ROWS_SCHEMA, [quote(n, 0, 1.0) for n in range(30)])
+    whole = {(f"raw/{n}", 0): 100.0 for n in range(30)}
+    assert run() == whole
+    assert len(files(f"{scratch_dir}/gold")) <= jobs.FILES_PER_PARTITION
+    land(spark, f"{scratch_dir}/in", QUOTE_ROWS_SCHEMA, [quote(7, 1, 3.0), quote(8, 0, 1.0)])
+    assert run() == whole | {("raw/7", 0): 25.0, ("raw/7", 1): 75.0}
