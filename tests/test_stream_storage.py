@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import glob
+import json
 from datetime import datetime, timezone
 
 import pytest
 
-from snapmart.schemas import QUOTE_ROWS_SCHEMA
+from snapmart.schemas import QUOTE_ROWS_SCHEMA, RAW_PAYLOADS_SCHEMA
 from snapmart.streaming import jobs
 
 T0 = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -71,3 +72,12 @@ def test_marts_share_files_and_the_newest_counts(spark, scratch_dir):
     assert len(files(f"{scratch_dir}/gold")) <= jobs.FILES_PER_PARTITION
     land(spark, f"{scratch_dir}/in", QUOTE_ROWS_SCHEMA, [quote(7, 1, 3.0), quote(8, 0, 1.0)])
     assert run() == whole | {("raw/7", 0): 25.0, ("raw/7", 1): 75.0}
+
+
+def test_parsed_records_get_few_files_for_each_day(spark, scratch_dir, plain_shuffles):
+    body = json.dumps([{"id": "a"}, {"id": "b"}])
+    land(spark, f"{scratch_dir}/in", RAW_PAYLOADS_SCHEMA, [{"source_path": f"raw/{n}", "fetch_id": n, "body": body} for n in range(60)])
+    paths = [f"{scratch_dir}/{name}" for name in ("in", "records", "quarantine", "checkpoint")]
+    jobs.payload_landing_stream(spark, *paths).awaitTermination()
+    assert spark.read.parquet(paths[1]).count() == 120
+    assert len(files(paths[1])) <= jobs.FILES_PER_PARTITION
