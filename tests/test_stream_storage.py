@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import glob
 import json
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
 from snapmart.schemas import QUOTE_ROWS_SCHEMA, RAW_PAYLOADS_SCHEMA
-from snapmart.streaming import jobs
+from snapmart.streaming import jobs, listings
 
 T0 = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
@@ -81,3 +81,15 @@ def test_parsed_records_get_few_files_for_each_day(spark, scratch_dir, plain_shu
     jobs.payload_landing_stream(spark, *paths).awaitTermination()
     assert spark.read.parquet(paths[1]).count() == 120
     assert len(files(paths[1])) <= jobs.FILES_PER_PARTITION
+
+
+def test_new_listings_leave_the_files_of_others(spark, scratch_dir):
+    schema = "listing_id long, response_id long, requested_at timestamp, vs_currency string, page int, http_status int, body string"
+    for listing in (1, 2):
+        body = json.dumps([{"id": "a", "market_cap_rank": 1, "market_cap": listing}])
+        made = spark.createDataFrame([(listing, listing, T0 + timedelta(seconds=listing), "usd", 1, 200, body)], schema)
+        made.write.mode("append").parquet(f"{scratch_dir}/in")
+        before = files(f"{scratch_dir}/out/mart")
+        listings.listing_mart_stream(spark, f"{scratch_dir}/in", made.schema, f"{scratch_dir}/out", T0, buckets=1).awaitTermination()
+        assert before < files(f"{scratch_dir}/out/mart")
+    assert {(r.listing_id, r.market_cap) for r in listings.read_listing_marts(spark, f"{scratch_dir}/out").collect()} == {(1, 1.0), (2, 2.0)}
