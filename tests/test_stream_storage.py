@@ -93,3 +93,10 @@ def test_new_listings_leave_the_files_of_others(spark, scratch_dir):
         listings.listing_mart_stream(spark, f"{scratch_dir}/in", made.schema, f"{scratch_dir}/out", T0, buckets=1).awaitTermination()
         assert before < files(f"{scratch_dir}/out/mart")
     assert {(r.listing_id, r.market_cap) for r in listings.read_listing_marts(spark, f"{scratch_dir}/out").collect()} == {(1, 1.0), (2, 2.0)}
+
+
+def test_each_version_of_the_latest_state_has_few_files(spark, scratch_dir):
+    land(spark, f"{scratch_dir}/in", QUOTE_ROWS_SCHEMA, [quote(n, 0, 1.0) for n in range(60)])
+    jobs.latest_state_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/checkpoint", T0).awaitTermination()
+    assert jobs.read_state(spark, f"{scratch_dir}/state").count() == 60
+    assert len(files(f"{scratch_dir}/state")) <= jobs.FILES_PER_PARTITION
