@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 from statistics import correlation, stdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapmart.operators import alerts, forecast, prices
 from snapmart.plans import catalog
@@ -171,3 +172,23 @@ def test_forecast_beats_no_change_on_a_trend(spark):
     assert len(got) - len(known) == 7
     assert forecast.price_forecasts(made_up_bars(spark, {"x": [1.0]})).count() == 0
     assert forecast.price_forecasts(made_up_bars(spark, series).limit(0)).count() == 0
+
+
+def test_alerts_of_one_usual_price_are_spread(spark):
+    """Made-up quotes that cross one level again and again: their pairs with its thresholds must not meet in one task."""
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    quotes = [("usd", "coin", start + timedelta(minutes=i), "f", i, 10.0 + i % 2 / 100) for i in range(200)]
+    clean = spark.createDataFrame(quotes, "vs_currency string, id string, fetched_at timestamp, source_path string, row_position int, current_price double")
+    wanted = spark.createDataFrame(
+        [(n, n, "coin", "usd", "above", 10.005, start) for n in range(5)],
+        "threshold_id long, user_id long, asset_id string, vs_currency string, direction string, level double, created_at timestamp",
+    )
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in plain.items():
+        spark.conf.set(name, value)
+    try:
+        tasks = alerts.price_threshold_alerts(clean, wanted).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name in plain:
+            spark.conf.unset(name)
+    assert sum(r["count"] for r in tasks) == 500 and max(r["count"] for r in tasks) <= 250
