@@ -27,6 +27,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert len(got) == 203 and all(0 <= r.score <= 1 for r in got) and np.mean(right) >= 0.95
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Each toxic word, made up for the test, is in a few texts only, so a model of fewer texts would not know them all."""
+    rows = [(i, f"plain words {'badword' + chr(97 + i // 2 % 20) if i % 2 else 'fine'} here", i % 2) for i in range(1600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.trained_model(table, table.select("doc_id", "toxic"), toxicity.Settings(part=400))
+    assert {(r.doc_id % 2, r.score >= 0.5) for r in toxicity.scored_documents(table, model).collect()} == {(0, False), (1, True)}
+
+
 def test_mix_meets_targets(spark):
     random = np.random.default_rng(5)
     rows = [(i, " ".join(["w"] * int(random.integers(0, 40))), ("a", "b", "c", None)[min(3, int(random.integers(0, 6)))]) for i in range(6000)]
