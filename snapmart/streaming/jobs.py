@@ -7,15 +7,17 @@ idempotent: a batch replayed after a failure writes nothing twice.
 
 * Silver is append-only. Copies of a record (the same file landed again,
   even days later) are dropped against what is already stored; the check
-  reads only the partitions (fetch dates) the batch touches.
+  reads only the months the batch touches, and there only its fetch dates.
 * Per-snapshot gold (mart, summary) is recomputed from silver for every
   snapshot a batch touches and written as that batch's version. Readers take
   the newest version of each snapshot, so one that grows is replaced, never
   duplicated, and the others keep their files.
-* Latest asset state is a streaming aggregation whose state holds one row
-  per (currency, asset): the newest record by (fetched_at, source_path,
-  row_position), so a late file never overwrites a newer quote. Each batch's
-  updated keys are merged into a versioned state table.
+* Latest asset state is a versioned table with one row per (currency, asset):
+  the newest record by (fetched_at, source_path, row_position), so a late file
+  never overwrites a newer quote. Each batch is merged into the version before it.
+
+Stored rows meet a batch in sort-merge joins. Their files are small for what they
+hold, so Spark would take them for small tables and send them through the driver.
 """
 
 from __future__ import annotations
@@ -24,11 +26,12 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from snapmart.functions.timefn import utc_date
+from snapmart.functions.timefn import utc_date, utc_month
 from snapmart.operators.cleaning import clean_records, dedupe_records
 from snapmart.operators.history import (
     ASSET_KEY,
@@ -42,8 +45,9 @@ from snapmart.schemas import CLEAN_COLUMNS, QUOTE_ROWS_SCHEMA, RAW_PAYLOADS_SCHE
 from snapmart.settings import DEFAULT, Settings
 from snapmart.sources.payloads import parse_market_payloads, quarantined_bodies
 
-PARTITION = "fetch_date"
-RECEIVED = "received_date"
+# Tables have a folder for each month: a batch over many days would otherwise write, and later list, many tiny files.
+MONTH = "month"
+DATE = "date"
 # The batch that wrote a row of a versioned table; such a table belongs to one checkpoint.
 VERSION = "version"
 # Files that a batch adds to a partition at most.
@@ -70,35 +74,45 @@ def payload_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """A written table, or None before its first write; any other fault of the storage is raised."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
-def append_new_rows(
-    spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition: str, touched: list
-) -> None:
-    """Append rows whose keys are not stored yet; ``touched`` has every partition that the rows belong to.
+def new_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], touched: Column) -> DataFrame:
+    """The rows whose keys are not stored yet; ``touched`` is true for every stored row that could be equal to one.
+
+    Stored rows are read only where it holds, so the cost of the check follows the batch, not the table.
+    """
+    known = stored(spark, path, rows.schema)
+    return rows if known is None else rows.join(known.where(touched).select(*keys).hint("merge"), keys, "left_anti")
+
+
+def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition: str, touched: Column) -> None:
+    """Append the rows whose keys are not stored yet.
 
-    Stored rows are read only in those partitions, so the cost of the check follows
-    the batch, not the table. Rows meet by partition before they are written. Otherwise
-    each task would add a file to each partition, and later batches would list them all.
+    Rows meet by partition before they are written. Otherwise each task would add
+    a file to each partition, and later batches would list them all.
     """
-    known = stored(spark, path)
-    if known is not None:
-        rows = rows.join(known.where(F.col(partition).isin(touched)).select(*keys), keys, "left_anti")
+    rows = new_rows(spark, rows, path, keys, touched)
     part = F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_PARTITION))
     rows.repartition(partition, part).write.mode("append").partitionBy(partition).parquet(path)
 
 
-def dates_in(batch: DataFrame, column: str) -> list:
-    """The distinct UTC dates of one batch; only this handful of values reaches the driver."""
-    return [r[0] for r in batch.select(utc_date(F.col(column))).distinct().collect()]
+def with_dates(rows: DataFrame, column: str) -> DataFrame:
+    """rows with the UTC date and month of a timestamp column."""
+    return rows.withColumns({DATE: utc_date(F.col(column)), MONTH: utc_month(F.col(column))})
+
+
+def dates_in(batch: DataFrame, column: str) -> Column | None:
+    """Whether a stored row is of a date that the batch has, or None for an empty batch; only these dates reach the driver."""
+    dates = [r[0] for r in batch.select(utc_date(F.col(column))).distinct().collect()]
+    return F.col(MONTH).isin({d.replace(day=1) for d in dates}) & F.col(DATE).isin(dates) if dates else None
 
 
 def write_version(rows: DataFrame, path: str, batch_id: int, key: str) -> None:
@@ -116,15 +130,17 @@ def newest_versions(spark: SparkSession, path: str, key: str) -> DataFrame:
 def clean_batch(batch: DataFrame, run_ts: datetime, settings: Settings) -> DataFrame:
     """Clean one micro-batch of raw rows, copies within the batch removed."""
     clean = clean_records(dedupe_records(batch), run_ts, settings).select(*CLEAN_COLUMNS)
-    return clean.withColumn(PARTITION, utc_date(F.col("fetched_at")))
+    return with_dates(clean, "fetched_at")
 
 
-def append_to_silver(spark: SparkSession, batch: DataFrame, silver_path: str, run_ts: datetime, settings: Settings) -> list:
-    """Clean one micro-batch and store the records that silver lacks; returns the fetch dates in the batch."""
+def append_to_silver(spark: SparkSession, batch: DataFrame, silver_path: str, run_ts: datetime, settings: Settings) -> DataFrame | None:
+    """Clean one micro-batch and store the records that silver lacks; returns silver's rows of the batch's fetch dates."""
     touched = dates_in(batch, "fetched_at")
-    if touched:
-        append_new_rows(spark, clean_batch(batch, run_ts, settings), silver_path, RECORD_KEY, PARTITION, touched)
-    return touched
+    if touched is None:
+        return None
+    clean = clean_batch(batch, run_ts, settings)
+    append_new_rows(spark, clean, silver_path, RECORD_KEY, MONTH, touched)
+    return spark.read.schema(clean.schema).parquet(silver_path).where(touched)
 
 
 def start_batches(
@@ -149,7 +165,7 @@ def bronze_to_silver(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Clean raw rows as files land into an append-only silver table, partitioned by fetch date."""
+    """Clean raw rows as files land into an append-only silver table, partitioned by month of fetch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_to_silver(spark, batch, silver_path, run_ts, settings)
@@ -175,14 +191,13 @@ def _snapshot_refresh(
     name: str,
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = append_to_silver(spark, batch, silver_path, run_ts, settings)
-        if not touched:
+        silver = append_to_silver(spark, batch, silver_path, run_ts, settings)
+        if silver is None:
             return
-        # Recompute the batch's snapshots in full from silver, hash-partitioned
-        # by snapshot so per-snapshot windows add no shuffle.
-        silver = read_silver(spark, silver_path).where(F.col(PARTITION).isin(touched))
-        silver = silver.join(batch.select("source_path").distinct(), "source_path", "left_semi").repartition("source_path")
-        write_version(model(silver), gold_path, batch_id, "source_path")
+        # Recompute the batch's snapshots in full from silver. The join leaves
+        # them partitioned by snapshot, so per-snapshot windows add no shuffle.
+        snapshots = batch.select("source_path").distinct().hint("merge")
+        write_version(model(silver.join(snapshots, "source_path", "left_semi")), gold_path, batch_id, "source_path")
 
     return start_batches(quote_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint, available_now, name)
 
@@ -233,7 +248,10 @@ STATE_VERSION = "state_version"
 
 def read_state(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame:
     """The newest version of a versioned state table, or the newest one below `before`."""
-    versions = spark.read.parquet(state_path)
+    return _newest_state(spark.read.parquet(state_path), before)
+
+
+def _newest_state(versions: DataFrame, before: int | None) -> DataFrame:
     if before is not None:
         versions = versions.where(F.col(STATE_VERSION) < before)
     # One number reaches the driver; as a literal it keeps older versions from being read.
@@ -242,9 +260,11 @@ def read_state(spark: SparkSession, state_path: str, before: int | None = None)
 
 
 def write_state(spark: SparkSession, updates: DataFrame, state_path: str, batch_id: int) -> None:
-    """Merge one batch into the state before it, as a version of its own; a replayed batch replaces its version."""
-    current = read_state(spark, state_path, before=batch_id) if stored(spark, state_path) is not None else None
-    merged = merge_latest_state(current, updates).withColumn(STATE_VERSION, F.lit(batch_id).cast("long"))
+    """Merge clean records into the state before them, as a version of its own; a replayed batch replaces its version."""
+    version = F.lit(batch_id).cast("long")
+    versions = stored(spark, state_path, updates.select(*LATEST_STATE_COLUMNS, version.alias(STATE_VERSION)).schema)
+    current = _newest_state(versions, before=batch_id) if versions is not None else None
+    merged = merge_latest_state(current, updates).withColumn(STATE_VERSION, version)
     writer = merged.repartition(FILES_PER_PARTITION, *ASSET_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(STATE_VERSION).parquet(state_path)
 
@@ -297,12 +317,11 @@ def payload_landing_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = dates_in(batch, "received_at")
-        if not touched:
+        if touched is None:
             return
-        received = utc_date(F.col("received_at"))
-        records = parse_market_payloads(batch).withColumn(RECEIVED, received)
-        append_new_rows(spark, records, records_path, ["source_path", "record_position"], RECEIVED, touched)
-        bad = quarantined_bodies(batch).withColumn(RECEIVED, received)
-        append_new_rows(spark, bad, quarantine_path, ["source_path"], RECEIVED, touched)
+        records = with_dates(parse_market_payloads(batch), "received_at")
+        append_new_rows(spark, records, records_path, ["source_path", "record_position"], MONTH, touched)
+        bad = with_dates(quarantined_bodies(batch), "received_at")
+        append_new_rows(spark, bad, quarantine_path, ["source_path"], MONTH, touched)
 
     return start_batches(payload_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint, available_now, "payload_landing")

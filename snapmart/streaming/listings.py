@@ -55,14 +55,15 @@ def listing_mart_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates(LISTING_KEY).withColumn(BUCKET, bucket)
-        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-        if not touched:
+        buckets_in = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+        if not buckets_in:
             return
+        touched = F.col(BUCKET).isin(buckets_in)
         append_new_rows(spark, batch, f"{root}/responses", LISTING_KEY, BUCKET, touched)
         bad = unusable_responses(batch).withColumn(BUCKET, bucket)
         append_new_rows(spark, bad, f"{root}/quarantine", LISTING_KEY, BUCKET, touched)
         listings = batch.select("listing_id").distinct()
-        known = spark.read.schema(batch.schema).parquet(f"{root}/responses").where(F.col(BUCKET).isin(touched))
+        known = spark.read.schema(batch.schema).parquet(f"{root}/responses").where(touched)
         marts = listing_marts(known.join(listings, "listing_id", "left_semi"), run_ts, settings)
         # A listing without mart rows keeps one empty row, which replaces what it had before.
         write_version(listings.join(marts, "listing_id", "left"), f"{root}/mart", batch_id, "listing_id")

@@ -8,6 +8,8 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from snapmart.schemas import QUOTE_ROWS_SCHEMA, RAW_PAYLOADS_SCHEMA
 from snapmart.streaming import jobs, listings
 
@@ -100,3 +102,17 @@ def test_each_version_of_the_latest_state_has_few_files(spark, scratch_dir):
     jobs.latest_state_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/checkpoint", T0).awaitTermination()
     assert jobs.read_state(spark, f"{scratch_dir}/state").count() == 60
     assert len(files(f"{scratch_dir}/state")) <= jobs.FILES_PER_PARTITION
+
+
+def test_a_month_of_snapshots_lands_in_few_files(spark, scratch_dir, plain_shuffles):
+    rows = [quote(n, 0, 1.0) | {"fetched_at": T0 + timedelta(days=n)} for n in range(30)]
+    land(spark, f"{scratch_dir}/in", QUOTE_ROWS_SCHEMA, rows)
+    paths = [f"{scratch_dir}/{name}" for name in ("in", "silver", "gold", "checkpoint")]
+    jobs.snapshot_summary_refresh(spark, *paths, T0).awaitTermination()
+    assert len(files(paths[1])) <= jobs.FILES_PER_PARTITION
+    # A copy and a new row of an old snapshot: only the new one counts.
+    land(spark, f"{scratch_dir}/in", QUOTE_ROWS_SCHEMA, [rows[3], rows[3] | {"row_position": 1}])
+    jobs.snapshot_summary_refresh(spark, *paths, T0).awaitTermination()
+    assert jobs.read_silver(spark, paths[1]).count() == 31
+    assert {r.fetch_id: r.total_market_cap for r in jobs.read_snapshots(spark, paths[2]).collect()} == {n: 2.0 if n == 3 else 1.0 for n in range(30)}
+
