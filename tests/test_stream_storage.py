@@ -116,3 +116,10 @@ def test_a_month_of_snapshots_lands_in_few_files(spark, scratch_dir, plain_shuff
     assert jobs.read_silver(spark, paths[1]).count() == 31
     assert {r.fetch_id: r.total_market_cap for r in jobs.read_snapshots(spark, paths[2]).collect()} == {n: 2.0 if n == 3 else 1.0 for n in range(30)}
 
+
+def test_a_month_of_marts_keeps_silver_in_few_files(spark, scratch_dir, plain_shuffles):
+    land(spark, f"{scratch_dir}/in", QUOTE_ROWS_SCHEMA, [quote(n, 0, 1.0) | {"fetched_at": T0 + timedelta(days=n)} for n in range(30)])
+    paths = [f"{scratch_dir}/{name}" for name in ("in", "silver", "gold", "checkpoint")]
+    jobs.snapshot_mart_refresh(spark, *paths, T0).awaitTermination()
+    assert len(files(paths[1])) <= jobs.FILES_PER_PARTITION
+    assert jobs.read_snapshots(spark, paths[2]).count() == 30
