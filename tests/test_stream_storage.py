@@ -123,3 +123,14 @@ def test_a_month_of_marts_keeps_silver_in_few_files(spark, scratch_dir, plain_sh
     jobs.snapshot_mart_refresh(spark, *paths, T0).awaitTermination()
     assert len(files(paths[1])) <= jobs.FILES_PER_PARTITION
     assert jobs.read_snapshots(spark, paths[2]).count() == 30
+
+
+def plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_keys_do_not_pass_the_driver(spark, scratch_dir):
+    rows = spark.range(100)
+    rows.write.parquet(f"{scratch_dir}/table")
+    found = jobs.new_rows(spark, spark.range(90, 110), f"{scratch_dir}/table", ["id"], F.lit(True))
+    assert "Broadcast" not in plan(found) and found.count() == 10
