@@ -62,7 +62,7 @@ def listing_mart_stream(
         append_new_rows(spark, batch, f"{root}/responses", LISTING_KEY, BUCKET, touched)
         bad = unusable_responses(batch).withColumn(BUCKET, bucket)
         append_new_rows(spark, bad, f"{root}/quarantine", LISTING_KEY, BUCKET, touched)
-        listings = batch.select("listing_id").distinct()
+        listings = batch.select("listing_id").distinct().hint("merge")
         known = spark.read.schema(batch.schema).parquet(f"{root}/responses").where(touched)
         marts = listing_marts(known.join(listings, "listing_id", "left_semi"), run_ts, settings)
         # A listing without mart rows keeps one empty row, which replaces what it had before.

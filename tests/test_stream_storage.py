@@ -134,3 +134,13 @@ def test_stored_keys_do_not_pass_the_driver(spark, scratch_dir):
     rows.write.parquet(f"{scratch_dir}/table")
     found = jobs.new_rows(spark, spark.range(90, 110), f"{scratch_dir}/table", ["id"], F.lit(True))
     assert "Broadcast" not in plan(found) and found.count() == 10
+
+
+def test_marts_of_listings_do_not_pass_the_driver(spark, scratch_dir, monkeypatch):
+    plans, write = [], listings.write_version
+    monkeypatch.setattr(listings, "write_version", lambda rows, *rest: (plans.append(plan(rows)), write(rows, *rest)))
+    schema = "listing_id long, response_id long, requested_at timestamp, vs_currency string, page int, http_status int, body string"
+    made = spark.createDataFrame([(1, 1, T0, "usd", 1, 200, json.dumps([{"id": "a", "market_cap_rank": 1, "market_cap": 1}]))], schema)
+    made.write.parquet(f"{scratch_dir}/in")
+    listings.listing_mart_stream(spark, f"{scratch_dir}/in", made.schema, f"{scratch_dir}/out", T0).awaitTermination()
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
