@@ -36,7 +36,6 @@ from snapmart.operators.cleaning import clean_records, dedupe_records
 from snapmart.operators.history import (
     ASSET_KEY,
     LATEST_STATE_COLUMNS,
-    latest_asset_state,
     mart_history,
     merge_latest_state,
     summary_history,
@@ -282,23 +281,14 @@ def latest_state_stream(
     """Maintain each asset's newest quote per currency as raw rows land.
 
     Copies of a record need no removal here: a copy is never newer than
-    itself. The state store holds one row per key; each batch's updated
-    keys are merged into the state table, written as a new version.
+    itself. The state table is all the state there is, so a batch costs one
+    merge and no second copy of the state is kept beside the checkpoint.
     """
-    raw = quote_stream(spark, landing_dir, max_files_per_trigger)
-    newest = latest_asset_state(clean_records(raw, run_ts, settings))
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        write_state(spark, updates, state_path, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_state(spark, clean_records(batch, run_ts, settings), state_path, batch_id)
 
-    writer = (
-        newest.writeStream.queryName("latest_asset_state")
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handle)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_batches(quote_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint, available_now, "latest_asset_state")
 
 
 def payload_landing_stream(

@@ -144,3 +144,13 @@ def test_marts_of_listings_do_not_pass_the_driver(spark, scratch_dir, monkeypatc
     made.write.parquet(f"{scratch_dir}/in")
     listings.listing_mart_stream(spark, f"{scratch_dir}/in", made.schema, f"{scratch_dir}/out", T0).awaitTermination()
     assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
+def test_the_latest_state_is_kept_once(spark, scratch_dir):
+    paths = [f"{scratch_dir}/{name}" for name in ("in", "state", "checkpoint")]
+    newest = quote(1, 0, 2.0) | {"fetched_at": T0 + timedelta(days=1)}
+    for row in (newest, quote(1, 0, 1.0)):
+        land(spark, paths[0], QUOTE_ROWS_SCHEMA, [row])
+        jobs.latest_state_stream(spark, *paths, T0).awaitTermination()
+    assert [r.market_cap for r in jobs.read_state(spark, paths[1]).collect()] == [2.0]
+    assert not glob.glob(f"{paths[2]}/state/*")
