@@ -49,7 +49,7 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labelled ones."""
     documents, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = toxicity.trained_model(documents, labels.where(~held_out))
+    model = toxicity.trained_model(documents.where(~held_out), labels.where(~held_out))
     scored = toxicity.scored_documents(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -7,16 +7,19 @@ text itself, held-back training texts set the threshold that a score of 0.5 stan
 
 All labelled texts take part. They are dealt to parts of bounded size. In each round every
 part improves the same model on its own texts, and the changes are averaged.
+Texts are shuffled once, to meet their labels; after that they stay where they are.
 """
 
 from __future__ import annotations
 
 import copy
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -238,6 +241,23 @@ def _labelled(rows: pa.Table, buckets: int, held_back: bool) -> tuple[list[np.nd
     return texts, rows["toxic"].to_numpy(), np.concatenate(languages)
 
 
+def _by_part(work: Callable[[pa.Table], pa.Table], size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Applies work to the rows of a partition: to all at once, or to `size` at a time while twice as many are left."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            while sum(map(len, held)) >= 2 * size:
+                rows = pa.Table.from_batches(held)
+                yield from work(rows[:size]).to_batches()
+                held = rows[size:].to_batches()
+        if sum(map(len, held)):
+            yield from work(pa.Table.from_batches(held)).to_batches()
+
+    return run
+
+
 def _round(texts: DataFrame, model: ToxicityModel, rounds: int) -> ToxicityModel:
     """The model after every part has trained it; a value moves by the mean of the parts that changed it."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
@@ -248,7 +268,7 @@ def _round(texts: DataFrame, model: ToxicityModel, rounds: int) -> ToxicityModel
         own.fit([*zip(found, truth)], rounds)
         change = own.parameters() - start
         blocks = [change[i : i + _BLOCK].tobytes() for i in range(0, len(change), _BLOCK)]
-        part = rows["part"][0].as_py()
+        part = pc.min(rows["doc_id"]).as_py()
         return pa.table({"part": pa.array([part] * len(blocks), pa.int64()), "block": pa.array(range(len(blocks)), pa.int64()), "change": pa.array(blocks, pa.binary())})
 
     def mean(changes: pa.Table) -> pa.Table:
@@ -259,7 +279,7 @@ def _round(texts: DataFrame, model: ToxicityModel, rounds: int) -> ToxicityModel
             total, count = total + values, count + (values != 0)
         return pa.table({"block": changes["block"][:1], "change": pa.array([(total / np.maximum(count, 1)).astype(np.float32).tobytes()], pa.binary())})
 
-    changes = texts.groupBy("part").applyInArrow(train, "part long, block long, change binary")
+    changes = texts.mapInArrow(_by_part(train, model.settings.part), "part long, block long, change binary")
     # The driver gets one model, however many parts there are.
     means = changes.groupBy("block").applyInArrow(mean, "block long, change binary").collect()
     return model.moved(np.frombuffer(b"".join(bytes(r.change) for r in sorted(means, key=lambda r: r.block)), np.float32)) if means else model
@@ -273,9 +293,9 @@ def trained_model(documents: DataFrame, labels: DataFrame, settings: Settings =
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.min("toxic").cast("long").alias("toxic"))
     parts = max(1, math.ceil(known.count() / settings.part))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("long")
-    texts = documents.select("doc_id", "text").join(known, "doc_id").withColumn("part", part)
-    texts = texts.repartitionById(parts, F.col("part").cast("int")).persist(StorageLevel.DISK_ONLY)
+    # The join deals texts by doc_id, so every partition is a fair mix of them, and leaves them in its order.
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(known.hint("merge"), "doc_id")
+    texts = texts.coalesce(parts).persist(StorageLevel.DISK_ONLY)
     try:
         model, rounds = ToxicityModel.new(settings), settings.rounds if parts > 1 else 1
         for _ in range(rounds):
@@ -287,7 +307,7 @@ def trained_model(documents: DataFrame, labels: DataFrame, settings: Settings =
             logits = [round(float(shared.value.logits(x, np.array([0, len(x)]))[0]) * _LOGIT_STEPS) for x in found]
             return pa.table({"language": pa.array(languages, pa.int64()), "logit": pa.array(logits, pa.int64()), "toxic": pa.array(truth, pa.int64())})
 
-        judged = texts.groupBy("part").applyInArrow(judge, "language long, logit long, toxic long")
+        judged = texts.mapInArrow(_by_part(judge, settings.part), "language long, logit long, toxic long")
         # Texts are counted by rounded logit, so their number doesn't matter to the driver.
         counts = judged.groupBy("language", "logit").agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
     finally:

@@ -5,6 +5,7 @@ import subprocess
 import sys
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from snapmart.llm import chat_format, host_trust, mixing, queries, resharding, toxicity
@@ -35,6 +36,22 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert {(r.doc_id % 2, r.score >= 0.5) for r in toxicity.scored_documents(table, model).collect()} == {(0, False), (1, True)}
 
 
+def test_labelled_texts_are_shuffled_once(spark, monkeypatch):
+    plans, work = [], toxicity._round
+    monkeypatch.setattr(toxicity, "_round", lambda texts, *rest: (plans.append(texts._jdf.queryExecution().executedPlan().toString()), work(texts, *rest))[1])
+    # Made-up texts with their labels.
+    table = spark.range(90).selectExpr("id as doc_id", "if(id % 2 = 0, 'good day', 'bad day') as text", "id % 2 as toxic")
+    toxicity.trained_model(table, table.select("doc_id", "toxic"), toxicity.Settings(part=40))
+    assert len(plans) == 3 and "REPARTITION" not in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_parts_of_a_partition_hold_every_row_once():
+    rows = pa.record_batch({"n": range(7)})
+    seen = []
+    list(toxicity._by_part(lambda part: seen.append(part["n"].to_pylist()) or part, 3)(iter([rows, rows])))
+    assert seen == [[0, 1, 2], [3, 4, 5], [6, 0, 1], [2, 3, 4, 5, 6]]
+
+
 def test_mix_meets_targets(spark):
     random = np.random.default_rng(5)
     rows = [(i, " ".join(["w"] * int(random.integers(0, 40))), ("a", "b", "c", None)[min(3, int(random.integers(0, 6)))]) for i in range(6000)]
