@@ -21,9 +21,10 @@ def new_path(spark: SparkSession, name: str) -> str:
 
 def stored(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Writes df as Parquet to a new folder below the shared one, with a folder for each value of the columns in by, and
-    returns it as read from there."""
+    returns it as read from there. Whole corpora are stored this way, so files are compressed by zstd, which packs texts
+    tighter than Spark's default."""
     path = new_path(df.sparkSession, name)
-    df.write.partitionBy(*by).parquet(path)
+    df.write.partitionBy(*by).option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,6 +1,11 @@
 """Stages of the corpus pipeline on repeated rows and rows without doc_id. All texts are made up for the tests."""
 
+import glob
+import os
+import random
+
 import corpus_pipeline
+from snapmart.llm.stored import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -22,3 +27,17 @@ def test_one_row_of_each_class_stays(spark):
     rows = 3 * [row(5, "a b c d e f")] + [row(4, "a b c d e f"), row(None, "a b c d e f")] + 2 * [row(None, "g h i j k l")] + 2 * [row(None, "")]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, ""), (0, ""), (0, "g h i j k l"), (4, "a b c d e f")]
+
+
+def test_stored_texts_take_less_disk_than_by_default(spark, scratch_dir):
+    draw = random.Random(1)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(2000)]
+    texts = spark.createDataFrame([row(i, " ".join(draw.choices(words, k=200))) for i in range(1000)], SCHEMA).coalesce(1)
+    texts.write.parquet(f"{scratch_dir}/default")
+    kept = stored(texts, "texts")
+
+    def size(files):
+        return sum(os.path.getsize(file.removeprefix("file:")) for file in files)
+
+    assert size(path.replace("file://", "") for path in kept.inputFiles()) < 0.8 * size(glob.glob(f"{scratch_dir}/default/*.parquet"))
+    assert kept.count() == 1000
