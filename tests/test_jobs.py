@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from snapmart.operators import checks, history
+from snapmart.operators import checks, history, landing_reports
 from snapmart.plans import catalog, refresh
 from snapmart.sinks import bronze
 from snapmart.sinks.tables import publish_table
@@ -181,3 +181,15 @@ def test_market_pages_source_from_saved_pages(spark, data_root):
          "source_path": F.concat_ws("/", "vs_currency", F.col("page").cast("string"))}
     )
     assert payloads.parse_market_payloads(landed).count() > 0
+
+
+def test_manifest_parses_bodies_after_they_are_spread(spark):
+    landed = _landed(spark, [(f"raw/{n}.json", n, "json", 1024, T0) for n in range(40)])
+    quotes = spark.createDataFrame([], "fetch_id bigint, row_position int")
+    bodies = [(n, f"raw/{n}.json", json.dumps([{"id": "a"}] * (n % 3))) for n in range(39)] + [(39, "raw/39.json", '{"error": "made up for the test"}')]
+    one_file = spark.createDataFrame(bodies, "fetch_id bigint, source_path string, body string").coalesce(1)
+    manifest = landing_reports.landing_manifest(landed, quotes, one_file)
+    assert {r.fetch_id: r.records for r in manifest.collect()} == {n: n % 3 if n < 39 else 0 for n in range(40)}
+    plan = landing_reports._array_bodies(one_file)._jdf.queryExecution().sparkPlan().toString()
+    above, below = plan.split("Window [", 1)
+    assert "parseJson" in above and "parseJson" not in below
