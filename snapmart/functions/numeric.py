@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal or exponent number, optionally signed, with surrounding
 # whitespace allowed. Words such as 'NaN', 'Infinity' or 'n/a' do not match.
-_NUMBER_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+_NUMBER_TEXT = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
 
 def lenient_double(col: Column) -> Column:
@@ -21,8 +21,10 @@ def lenient_double(col: Column) -> Column:
     their value. NaN never survives, since Spark treats NaN as greater than
     every number and it would poison means.
     """
-    # No match extracts '', which try_cast turns into NULL.
-    return F.regexp_extract(col.cast("string"), _NUMBER_TEXT, 1).try_cast("double")
+    # Testing a text takes less time than extracting from it. The cast ignores white space around a number, but for
+    # the line ends beyond ASCII, one of which may close a text.
+    text = col.cast("string")
+    return F.when(text.rlike(_NUMBER_TEXT), F.rtrim(text, F.lit("\u0085\u2028\u2029")).try_cast("double"))
 
 
 def double_to_int(col: Column) -> Column:

@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from snapmart.functions.numeric import lenient_double
 from snapmart.operators import cleaning, gold
 from snapmart.schemas import FEED_FIELDS
 
@@ -162,3 +163,10 @@ def test_results_ignore_partitioning(staging):
     one = sorted(map(tuple, gold.market_segments(staging.coalesce(1), RUN_TS).collect()))
     many = sorted(map(tuple, gold.market_segments(staging.repartition(7), RUN_TS).collect()))
     assert one == many
+
+
+def test_numbers_in_text_may_stand_between_white_space_and_before_any_line_end(spark):
+    texts = [" 12.5 ", "\t1e-05\n", "12\u0085", "12  ", "\u008512", "12 5", "12d", "NaN", "", None]
+    values = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, text string").coalesce(1)
+    found = [r[0] for r in values.orderBy("i").select(lenient_double(F.col("text"))).collect()]
+    assert found == [12.5, 1e-05, 12.0, 12.0, None, None, None, None, None, None]
