@@ -52,7 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     docs = with_row_ids(docs.select(*COLUMNS), "rows-to-mix")
     times = stored(mixing.mixed_documents(docs, keep=("row_id",)).where("times > 0").select("row_id", "times"), "mix")
     copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))
-    return docs.join(times, "row_id").withColumn("copy", copies).select(*COLUMNS)
+    # times has a row for most documents. Its files are small for that, so Spark would send it through the driver.
+    return docs.join(times.hint("merge"), "row_id").withColumn("copy", copies).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,11 +28,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.llm.components import components
-from snapmart.llm.stored import stored
+from snapmart.llm.stored import stored, stored_alone
 from snapmart.llm.word_hashes import hashed_words, mixed, text_blocks
 
 _ROUNDS = 40
@@ -159,15 +159,17 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     or empty texts have no shingles, link with nothing and keep their own doc_id.
     Repeated rows and equal texts share a component. Other columns are ignored.
     """
-    documents = documents.select("doc_id", "text")
+    return stored_alone(lambda: _classes(documents.select("doc_id", "text"), similarity), "similarity-classes")
+
+
+def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     signed = stored(_signed(documents, similarity), "signed-sets")
     own = signed.select("doc_id", "n_shingles", "set_id")
     first = stored(own.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("set")), "set-ids")
 
     rows = signed.select("set_id", "doc_id", F.explode("signatures").alias("signature"))
-    shared = stored(_shared(rows, F.col("set_id")), "shared-signatures")
     members = (
-        rows.select("signature", "doc_id").join(shared, "signature")
+        _shared(rows, "set_id").select("signature", "doc_id")
         .join(own.select("doc_id", "set_id"), "doc_id").join(first, "set_id")
         .select("signature", "set").distinct()
     )
@@ -182,7 +184,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
         again = crowded.select("set").distinct().join(sets, "set")
         rows = again.mapInArrow(_sign_again(spoiled, parts, similarity), "set long, signatures array<long>")
         rows = stored(rows, "signed-again").select("set", F.explode("signatures").alias("signature"))
-        members = stored(rows.join(stored(_shared(rows, F.col("set")), "shared-again"), "signature").distinct(), "members-again")
+        members = stored(_shared(rows, "set").distinct(), "members-again")
 
     placed = stored(
         first.join(places.withColumnRenamed("node", "set"), "set", "left")
@@ -194,9 +196,10 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     )
 
 
-def _shared(rows: DataFrame, of) -> DataFrame:
-    """Signatures that at least two different sets have."""
-    return rows.groupBy("signature").agg(F.min(of).alias("x"), F.max(of).alias("y")).where("x <> y").select("signature")
+def _shared(rows: DataFrame, of: str) -> DataFrame:
+    """The rows whose signature at least two different sets have, found in one shuffle."""
+    alike = Window.partitionBy("signature")
+    return rows.withColumns({"x": F.min(of).over(alike), "y": F.max(of).over(alike)}).where("x <> y").drop("x", "y")
 
 
 def _linked_members(members, sets, places, similarity, last):

@@ -5,7 +5,9 @@ import os
 import random
 
 import corpus_pipeline
+from snapmart.llm.jaccard_join import similarity_classes
 from snapmart.llm.stored import stored
+from snapmart.sinks.tables import shared_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -41,3 +43,12 @@ def test_stored_texts_take_less_disk_than_by_default(spark, scratch_dir):
 
     assert size(path.replace("file://", "") for path in kept.inputFiles()) < 0.8 * size(glob.glob(f"{scratch_dir}/default/*.parquet"))
     assert kept.count() == 1000
+
+
+def test_search_for_classes_leaves_only_its_result_on_disk(spark):
+    folder = shared_folder(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    texts = [row(1, "a b c d e f g h i j k l m n"), row(2, "a b c d e f g h i j k l m n o"), row(3, "p q r s t u")]
+    classes = similarity_classes(spark.createDataFrame(texts, SCHEMA))
+    assert len(set(os.listdir(folder)) - before) == 1
+    assert sorted((r.doc_id, r.component_id) for r in classes.collect()) == [(1, 1), (2, 1), (3, 3)]
